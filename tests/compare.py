@@ -28,9 +28,13 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm_value(v, json_columns: bool):
+def _norm_value(v, json_columns: bool, is_date: bool = False):
     if v is None:
         return None
+    if is_date:
+        if isinstance(v, pd.Timestamp):
+            return v.date().isoformat()
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -68,11 +72,11 @@ def _norm_json(obj):
     return obj
 
 
-def rows(frame: pd.DataFrame, json_columns=()) -> list[tuple]:
+def rows(frame: pd.DataFrame, json_columns=(), date_columns=()) -> list[tuple]:
     out = []
     records = frame.astype(object).where(frame.notna(), None).to_dict("records")
     for rec in records:
-        out.append(tuple(_norm_value(rec[c], c in json_columns) for c in frame.columns))
+        out.append(tuple(_norm_value(rec[c], c in json_columns, c in date_columns) for c in frame.columns))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
@@ -81,8 +85,9 @@ def assert_same(spark_df, folder: str, sql: str, json_columns=(), ignore=()):
     want = duckdb_frame(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     keep = [c for c in got.columns if c not in ignore]
-    got_rows = rows(got[keep], json_columns)
-    want_rows = rows(want[keep], json_columns)
+    dates = [f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"]
+    got_rows = rows(got[keep], json_columns, dates)
+    want_rows = rows(want[keep], json_columns, dates)
     assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
     for i, (g, w) in enumerate(zip(got_rows, want_rows)):
         assert g == w, f"row {i}: spark={g} duckdb={w}"

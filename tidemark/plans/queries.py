@@ -51,3 +51,86 @@ def volatile_minutes(spark: SparkSession, folder: str, threshold: float = bar_op
     return bar_ops.volatile_bars(trade_bars(spark, folder), threshold).select(
         "symbol", "window_start", "trade_count", "avg_price", "volatility"
     )
+
+
+def news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every news message scored with the lexicon."""
+    from tidemark.operators import news as news_ops
+
+    return news_ops.score_news(decoded_news(spark, folder)).select(
+        "partition", "offset", "title", "event_ts", "sentiment_score"
+    )
+
+
+def news_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-wide five-minute news windows, every message counted."""
+    from tidemark.operators import news as news_ops
+
+    return news_ops.news_windows(news_ops.score_news(decoded_news(spark, folder)))
+
+
+def news_windows_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute news windows counting each article url once."""
+    from tidemark.operators import news as news_ops
+
+    scored = news_ops.score_news(decoded_news(spark, folder))
+    kept = news_ops.first_copy_per_url(scored, ["url", "title", "event_ts", "sentiment_score"])
+    return news_ops.news_windows(kept)
+
+
+def macro_daily_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest-ingested value per macro series and ingestion day."""
+    from tidemark.operators import macro as macro_ops
+
+    return macro_ops.daily_values(decoded_macro(spark, folder), "first")
+
+
+def macro_daily_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-dated value per macro series and ingestion day."""
+    from tidemark.operators import macro as macro_ops
+
+    return macro_ops.daily_values(decoded_macro(spark, folder), "latest")
+
+
+def macro_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily JSON snapshot of series values."""
+    from tidemark.operators import macro as macro_ops
+
+    return macro_ops.snapshots(macro_daily_values(spark, folder))
+
+
+def current_macro_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest daily macro snapshot (no row when there is none)."""
+    return macro_snapshot(spark, folder).orderBy(F.col("window_start").desc()).limit(1)
+
+
+def join_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar with the market-wide news window containing its start."""
+    from tidemark.operators import enrich
+
+    return enrich.join_news(trade_bars(spark, folder), news_windows(spark, folder)).select(
+        "symbol", "window_start", "trade_count", "volatility", "sentiment_score", "news_count", "sample_headline"
+    )
+
+
+def join_macro(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar with the macro snapshot of its UTC day."""
+    from tidemark.operators import enrich
+
+    return enrich.join_macro(trade_bars(spark, folder), macro_snapshot(spark, folder)).select(
+        "symbol", "window_start", "trade_count", "macro_snapshot"
+    )
+
+
+def market_intelligence(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table: bars, news sentiment and macro snapshot per symbol and minute."""
+    from tidemark.operators import enrich
+
+    return enrich.enrich(trade_bars(spark, folder), news_windows(spark, folder), macro_snapshot(spark, folder))
+
+
+def market_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows breaching the volatility or sentiment threshold."""
+    from tidemark.operators import enrich
+
+    return enrich.alerts(market_intelligence(spark, folder))
