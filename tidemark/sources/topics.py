@@ -84,9 +84,9 @@ def read_topic_stream(
     """A topic as an unbounded stream of messages.
 
     With Kafka options the Kafka source is used with ``startingOffsets``.
-    A landed folder is read with the file stream source; 'earliest' takes the
-    files already there, 'latest' only files that land after the stream's
-    first start (the read position is then kept in the checkpoint).
+    A landed folder is read with the file stream source, which starts from
+    the files already there; to start from 'latest' instead, mark them read
+    first with :func:`tidemark.streaming.replay.mark_existing_read`.
     """
     session.prepare(spark)
     if kafka is not None:
@@ -102,11 +102,4 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if starting == "latest":
-        import datetime as dt
-
-        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-        reader = reader.option("modifiedAfter", now)
-    elif starting != "earliest":
-        raise ValueError("starting must be 'earliest' or 'latest'")
     return reader.parquet(folder)
