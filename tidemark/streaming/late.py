@@ -17,15 +17,22 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import floor_to, plus_micros
 
-LATE_COLUMNS = ("feed", "partition", "offset", "event_ts", "window_end", "watermark", "batch_id")
+LATE_COLUMNS = (
+    "feed", "partition", "offset", "symbol", "event_ts", "window_start", "window_end", "watermark", "batch_id"
+)
 LATE_SCHEMA = (
-    "feed string, partition int, offset bigint, event_ts timestamp, window_end timestamp, "
-    "watermark timestamp, batch_id bigint"
+    "feed string, partition int, offset bigint, symbol string, event_ts timestamp, window_start timestamp, "
+    "window_end timestamp, watermark timestamp, batch_id bigint"
 )
 
 
 class LateRowMonitor:
-    """``foreachBatch`` function flagging rows behind the watermark of their feed."""
+    """``foreachBatch`` function flagging rows behind the watermark of their feed.
+
+    The input needs ``partition``, ``offset`` and ``event_ts``; a ``symbol``
+    column, when present, is carried to the report (trades are windowed per
+    symbol, news market-wide).
+    """
 
     def __init__(self, feed: str, window_micros: int, delay_micros: int, out_path: str, marks_path: str):
         self.feed = feed
@@ -52,12 +59,16 @@ class LateRowMonitor:
         try:
             wm = self._watermark_micros(spark, batch_id)
             if wm is not None:
-                window_end = plus_micros(floor_to(F.col("event_ts"), self.window_micros), self.window_micros)
+                window_start = floor_to(F.col("event_ts"), self.window_micros)
+                window_end = plus_micros(window_start, self.window_micros)
+                symbol = F.col("symbol") if "symbol" in timed.columns else F.lit(None).cast("string")
                 late = timed.where(F.unix_micros(window_end) <= F.lit(wm)).select(
                     F.lit(self.feed).alias("feed"),
                     "partition",
                     "offset",
+                    symbol.alias("symbol"),
                     "event_ts",
+                    window_start.alias("window_start"),
                     window_end.alias("window_end"),
                     F.timestamp_micros(F.lit(wm)).alias("watermark"),
                     F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
