@@ -92,3 +92,24 @@ def jdbc_roundtrip(
         url = f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:12]};create=true"
     jdbc.append_table(load_lake(spark, folder), url, table, properties)
     return jdbc.read_table(spark, url, table, properties)
+
+
+def market_risk_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily risk signals per symbol from the deduplicated lake."""
+    from tidemark.operators import marts
+
+    return marts.risk_signals(load_lake(spark, folder))
+
+
+def asset_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily news sentiment and price move per symbol from the deduplicated lake."""
+    from tidemark.operators import marts
+
+    return marts.asset_sentiment(load_lake(spark, folder))
+
+
+def macro_enriched_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices per symbol beside each macro series reading of the day."""
+    from tidemark.operators import marts
+
+    return marts.macro_enriched_prices(load_lake(spark, folder))
