@@ -60,14 +60,23 @@ def finish_bars(grouped: DataFrame) -> DataFrame:
 
 
 def trade_bars(trades: DataFrame) -> DataFrame:
-    """Bars over decoded trades; trades without an event time are ignored."""
-    timed = trades.where(F.col("event_ts").isNotNull()).select(
+    """Bars over decoded trades; trades without an event time are ignored.
+
+    Trades without an event time fall into a NULL-minute group that is
+    dropped after aggregation by a predicate on an aggregate (a row filter on
+    event_ts would be pushed into the JSON decode and parse every message
+    twice).
+    """
+    keyed = trades.select(
         floor_to(F.col("event_ts"), MICROS_PER_MINUTE).alias("window_start"),
         "symbol",
         "price",
         "quantity",
     )
-    return finish_bars(timed.groupBy("window_start", "symbol").agg(*bar_aggregates()))
+    grouped = keyed.groupBy("window_start", "symbol").agg(
+        *bar_aggregates(), F.count("window_start").alias("_timed")
+    )
+    return finish_bars(grouped.where(F.col("_timed") > 0))
 
 
 def volatile_bars(bars: DataFrame, threshold: float = VOLATILITY_THRESHOLD) -> DataFrame:

@@ -21,24 +21,26 @@ from tidemark.functions.times import MICROS_PER_DAY, floor_to, iso_date, plus_mi
 SNAPSHOT_COLUMNS = ("window_start", "window_end", "macro_snapshot")
 
 
-def _usable(macro: DataFrame) -> DataFrame:
-    return macro.where(
-        F.col("event_ts").isNotNull() & F.col("series_id").isNotNull() & F.col("value").isNotNull()
-    ).withColumn("day", F.to_date(F.col("event_ts")))
-
-
 def daily_values(macro: DataFrame, pick: str = "first") -> DataFrame:
-    """One value per (day, series_id); ``pick`` is 'first' or 'latest'."""
-    rows = _usable(macro)
+    """One value per (day, series_id); ``pick`` is 'first' or 'latest'.
+
+    Only observations with an event time, a series id and a value count.
+    Unusable rows get a NULL ordering key, which min_by/max_by skip, and
+    groups without a usable row are dropped after aggregation (a predicate
+    on an aggregate, so the JSON decode is not repeated by a pushed filter).
+    """
+    usable = F.col("event_ts").isNotNull() & F.col("series_id").isNotNull() & F.col("value").isNotNull()
+    rows = macro.withColumn("day", F.to_date(F.col("event_ts")))
     if pick == "first":
         order = F.struct(F.col("event_ts"), F.col("date").isNull(), F.col("date"), F.col("value"))
-        value = F.min_by(F.col("value"), order)
+        value = F.min_by(F.col("value"), F.when(usable, order))
     elif pick == "latest":
         order = F.struct(F.col("date").isNotNull(), F.col("date"), F.col("event_ts"), F.col("value"))
-        value = F.max_by(F.col("value"), order)
+        value = F.max_by(F.col("value"), F.when(usable, order))
     else:
         raise ValueError(f"pick must be 'first' or 'latest', not {pick!r}")
-    return rows.groupBy("day", "series_id").agg(value.alias("value"))
+    grouped = rows.groupBy("day", "series_id").agg(value.alias("value"), F.count_if(usable).alias("_usable"))
+    return grouped.where(F.col("_usable") > 0).select("day", "series_id", "value")
 
 
 def snapshots(values: DataFrame) -> DataFrame:

@@ -36,14 +36,16 @@ def window_aggregates() -> list:
 
 
 def news_windows(scored: DataFrame, window_micros: int = NEWS_WINDOW_MICROS) -> DataFrame:
-    """Epoch-aligned windows over scored news with an event time."""
+    """Epoch-aligned windows over scored news with an event time.
+
+    Messages without an event time form a NULL window that is dropped after
+    aggregation, so the JSON decode is not repeated by a pushed-down filter.
+    """
     from tidemark.functions.times import floor_to, plus_micros
 
-    timed = scored.where(F.col("event_ts").isNotNull()).withColumn(
-        "window_start", floor_to(F.col("event_ts"), window_micros)
-    )
-    grouped = timed.groupBy("window_start").agg(*window_aggregates())
-    return grouped.select(
+    keyed = scored.withColumn("window_start", floor_to(F.col("event_ts"), window_micros))
+    grouped = keyed.groupBy("window_start").agg(*window_aggregates(), F.count("window_start").alias("_timed"))
+    return grouped.where(F.col("_timed") > 0).select(
         "window_start",
         plus_micros(F.col("window_start"), window_micros).alias("window_end"),
         "sentiment_score",
