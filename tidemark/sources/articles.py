@@ -109,41 +109,54 @@ def search_articles(
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 
-def _sqls():
-    classified = f"""
+def _elements_sql() -> str:
+    return f"""
+SELECT polled_at, unnest(CAST(json_extract(o, '$.articles') AS JSON[])) AS a
+FROM ({CLASSIFIED_RESPONSES_SQL}) c WHERE reason IS NULL AND json_type(o, '$.articles') = 'ARRAY'
+"""
+
+
+def search_articles_sql(
+    groups: Sequence[Sequence[str]] = DEFAULT_GROUPS,
+    sources: Sequence[str] = DEFAULT_SOURCES,
+    language: str = DEFAULT_LANGUAGE,
+) -> str:
+    """Reference SQL for an article search with the given parameters."""
+    text = "(coalesce(a ->> '$.title', '') || ' ' || coalesce(a ->> '$.description', ''))"
+    conds = []
+    for group in groups:
+        alts = "|".join(re.escape(t) for t in group)
+        conds.append(f"regexp_matches({text}, '(^|[^\\pL\\pN])({alts})([^\\pL\\pN]|$)', 'i')")
+    listed = ", ".join(f"'{s}'" for s in sources)
+    return f"""
+SELECT polled_at, a ->> '$.source.id' AS source_id, a ->> '$.source.name' AS source,
+  a ->> '$.title' AS title, a ->> '$.description' AS description, a ->> '$.url' AS url,
+  a ->> '$.publishedAt' AS published_at, a ->> '$.language' AS language
+FROM ({_elements_sql()}) e
+WHERE {' AND '.join(conds)} AND (a ->> '$.source.id') IN ({listed}) AND (a ->> '$.language') = '{language}'
+"""
+
+
+# Responses with their reject reason (NULL when accepted).
+CLASSIFIED_RESPONSES_SQL = f"""
 SELECT polled_at, body, o,
   CASE WHEN o IS NULL THEN 'not_json'
        WHEN coalesce(json_type(o, '$.status') = 'VARCHAR' AND (o ->> '$.status') = 'ok', false) = false THEN 'status'
   END AS reason
 FROM (SELECT polled_at, body, {sql_json_object('body')} AS o FROM news_responses) r
 """
-    elements = f"""
-SELECT polled_at, unnest(CAST(json_extract(o, '$.articles') AS JSON[])) AS a
-FROM ({classified}) c WHERE reason IS NULL AND json_type(o, '$.articles') = 'ARRAY'
-"""
-    records = f"""
+
+# Article records of accepted responses.
+NEWS_INGEST_SQL = f"""
 SELECT CASE WHEN coalesce(a ->> '$.source.name', '') <> '' THEN a ->> '$.source.name' ELSE 'unknown' END AS key,
   a ->> '$.title' AS title, a ->> '$.description' AS description, a ->> '$.url' AS url,
   a ->> '$.source.name' AS source, a ->> '$.publishedAt' AS published_at,
   {sql_utc_iso_text('polled_at')} AS ingestion_time
-FROM ({elements}) e
-"""
-    rejected = f"SELECT polled_at, body, reason FROM ({classified}) c WHERE reason IS NOT NULL"
-    text = "(coalesce(a ->> '$.title', '') || ' ' || coalesce(a ->> '$.description', ''))"
-    conds = []
-    for group in DEFAULT_GROUPS:
-        alts = "|".join(group)
-        conds.append(f"regexp_matches({text}, '(^|[^\\pL\\pN])({alts})([^\\pL\\pN]|$)', 'i')")
-    listed = ", ".join(f"'{s}'" for s in DEFAULT_SOURCES)
-    search = f"""
-SELECT polled_at, a ->> '$.source.id' AS source_id, a ->> '$.source.name' AS source,
-  a ->> '$.title' AS title, a ->> '$.description' AS description, a ->> '$.url' AS url,
-  a ->> '$.publishedAt' AS published_at, a ->> '$.language' AS language
-FROM ({elements}) e
-WHERE {' AND '.join(conds)} AND (a ->> '$.source.id') IN ({listed}) AND (a ->> '$.language') = '{DEFAULT_LANGUAGE}'
+FROM ({_elements_sql()}) e
 """
-    return records, rejected, search
 
+# Rejected responses with their reason.
+REJECTED_NEWS_RESPONSES_SQL = f"SELECT polled_at, body, reason FROM ({CLASSIFIED_RESPONSES_SQL}) c WHERE reason IS NOT NULL"
 
-# Article records of accepted responses; rejected responses; default article search.
-NEWS_INGEST_SQL, REJECTED_NEWS_RESPONSES_SQL, SEARCH_ARTICLES_SQL = _sqls()
+# The article search with its default parameters.
+SEARCH_ARTICLES_SQL = search_articles_sql()
