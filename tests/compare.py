@@ -38,7 +38,7 @@ def _norm_value(v, json_columns: bool, is_date: bool = False):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
@@ -60,7 +60,7 @@ def _norm_json(obj):
     if isinstance(obj, list):
         return [_norm_json(x) for x in obj]
     if isinstance(obj, float):
-        return float(f"{obj:.9g}")
+        return float(f"{obj:.12g}")
     if isinstance(obj, str):
         try:
             num = float(obj)
@@ -68,16 +68,34 @@ def _norm_json(obj):
             pass
         else:
             if math.isfinite(num):
-                return float(f"{num:.9g}")
+                return float(f"{num:.12g}")
     return obj
 
 
+def _sort_key(row):
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, "", 0))
+        elif isinstance(x, float):
+            out.append((1, "float", float(f"{x:.6g}")))
+        else:
+            out.append((1, str(type(x)), x))
+    return tuple(out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def rows(frame: pd.DataFrame, json_columns=(), date_columns=()) -> list[tuple]:
     out = []
     records = frame.astype(object).where(frame.notna(), None).to_dict("records")
     for rec in records:
         out.append(tuple(_norm_value(rec[c], c in json_columns, c in date_columns) for c in frame.columns))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same(spark_df, folder: str, sql: str, json_columns=(), ignore=()):
@@ -90,4 +108,4 @@ def assert_same(spark_df, folder: str, sql: str, json_columns=(), ignore=()):
     want_rows = rows(want[keep], json_columns, dates)
     assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
     for i, (g, w) in enumerate(zip(got_rows, want_rows)):
-        assert g == w, f"row {i}: spark={g} duckdb={w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {i}: spark={g} duckdb={w}"

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.once import select_once
 from tidemark.functions.times import utc_iso_text
 from tidemark.sources.payloads import is_json_object, sql_json_object, sql_utc_iso_text
 
@@ -35,8 +36,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the parsed response ``_r``."""
     valid = is_json_object(F.col("body"))
     parsed = F.when(valid, F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}))
-    with_parsed = responses.withColumn("_r", parsed)
-    reason = F.when(~valid, F.lit("not_json")).when(
+    with_parsed = select_once(
+        responses, *[F.col(c) for c in responses.columns], parsed.alias("_r"), valid.alias("_valid")
+    )
+    reason = F.when(~F.col("_valid"), F.lit("not_json")).when(
         ~F.coalesce(F.col("_r.status") == F.lit("ok"), F.lit(False)), F.lit("status")
     )
     return with_parsed.withColumn("reason", reason)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import INTEGER_TEXT_PATTERN, NUMERIC_TEXT_PATTERN, integer_text, numeric_text
+from tidemark.functions.once import select_once
 from tidemark.functions.times import utc_iso_text
 from tidemark.sources.payloads import is_json_object, sql_json_object, sql_utc_iso_text
 
@@ -51,9 +52,14 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         & integer_text(data.getItem("T"))
     )
     valid = is_json_object(F.col("frame"))
-    with_data = frames.withColumn("_data", F.when(valid, parsed.getField("data")))
+    with_data = select_once(
+        frames,
+        *[F.col(c) for c in frames.columns],
+        F.when(valid, parsed.getField("data")).alias("_data"),
+        valid.alias("_valid"),
+    )
     reason = (
-        F.when(~valid, F.lit("not_json"))
+        F.when(~F.col("_valid"), F.lit("not_json"))
         .when(data.isNull(), F.lit("no_data"))
         .when(missing, F.lit("missing_field"))
         .when(bad_number, F.lit("bad_number"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.once import select_once
 from tidemark.functions.times import ISO_INSTANT_PATTERN, iso_instant
 from tidemark.sources.schemas import MACRO_SCHEMA, NEWS_SCHEMA, TRADE_SCHEMA
 
@@ -30,9 +31,9 @@ def _decode(messages: DataFrame, schema: StructType, time_field: str) -> DataFra
     """
     record = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
     kept = [c for c in messages.columns if c not in ("key", "value")]
-    fields = [record.getField(f.name).alias(f.name) for f in schema.fields]
-    decoded = messages.select(*kept, *fields)
-    return decoded.withColumn("event_ts", iso_instant(F.col(time_field)))
+    decoded = select_once(messages, *[F.col(c) for c in kept], record.alias("_record"))
+    fields = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
+    return decoded.select(*kept, *fields).withColumn("event_ts", iso_instant(F.col(time_field)))
 
 
 def decode_trade_messages(messages: DataFrame) -> DataFrame:

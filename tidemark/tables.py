@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import session
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with the session prepared for UTC."""
+def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``{folder}/{name}.parquet`` with the session prepared for UTC.
+
+    With ``spread``, a table that scans into fewer partitions than the
+    cluster has task slots (a small file, or one large row group) is
+    repartitioned round-robin so the per-row decode runs on every core.
+    Large inputs already split into many partitions and are left as read,
+    so this never adds a shuffle at scale.
+    """
     session.prepare(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
