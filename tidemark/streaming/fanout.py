@@ -23,7 +23,7 @@ from tidemark.sources.schemas import ENRICHED_COLUMNS
 
 MACRO_LANDED_SCHEMA = (
     "partition int, offset bigint, series_id string, series_name string, date string, value double, "
-    "source string, ingestion_time string, event_ts timestamp"
+    "source string, ingestion_time string, event_ts timestamp, day date"
 )
 
 
@@ -35,14 +35,20 @@ def path_exists(spark, path: str) -> bool:
 
 
 def snapshots_for(batch: DataFrame, macro_path: str | None) -> DataFrame | None:
-    """Snapshots of the UTC days the batch's bars fall in, from the landed macro table."""
+    """Snapshots of the UTC days the batch's bars fall in, from the landed macro table.
+
+    The landed table is partitioned by ingestion day; the batch's days (a
+    handful: a micro-batch spans minutes to hours) are listed on the driver
+    so the read is pruned to those partitions.
+    """
     spark = batch.sparkSession
     if not macro_path or not path_exists(spark, macro_path):
         return None
-    landed = spark.read.schema(MACRO_LANDED_SCHEMA).parquet(macro_path)
-    days = batch.select(F.to_date(F.col("window_start")).alias("day")).distinct()
-    values = macro.daily_values(landed).join(days, "day", "left_semi")
-    return macro.snapshots(values)
+    days = [r["day"] for r in batch.select(F.to_date(F.col("window_start")).alias("day")).distinct().collect()]
+    if not days:
+        return None
+    landed = spark.read.schema(MACRO_LANDED_SCHEMA).parquet(macro_path).where(F.col("day").isin(days))
+    return macro.snapshots(macro.daily_values(landed.drop("day")))
 
 
 class MarketFanout:
@@ -106,8 +112,11 @@ class MarketFanout:
 
 
 def land_macro_stream(macro_messages: DataFrame) -> DataFrame:
-    """Decoded macro observations to append to the landed macro table (stateless)."""
+    """Decoded macro observations to append to the landed macro table (stateless).
+
+    ``day`` is the UTC ingestion day, the partition column of the landed table.
+    """
     from tidemark.sources import messages
 
     decoded = messages.decode_macro_messages(macro_messages)
-    return decoded.select(*messages.MACRO_COLUMNS)
+    return decoded.select(*messages.MACRO_COLUMNS, F.to_date(F.col("event_ts")).alias("day"))
