@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import plain_decimal_text
-from tidemark.functions.times import MICROS_PER_DAY, floor_to, iso_date, plus_micros, sql_floor, sql_plus, sql_utc_date
+from tidemark.functions.times import MICROS_PER_DAY, floor_to, iso_date, plus_micros, sql_plus, sql_utc_date
 
 SNAPSHOT_COLUMNS = ("window_start", "window_end", "macro_snapshot")
 
@@ -60,11 +60,21 @@ def snapshots(values: DataFrame) -> DataFrame:
     )
 
 
-def select_observations(macro: DataFrame, series: Sequence[str], start: str) -> DataFrame:
-    """Observations of listed series (exact ids) with a valid date on or after ``start``."""
-    wanted = [s for s in series]
+def select_observations(macro: DataFrame, start: str, series: Sequence[str] | None = None, names: DataFrame | None = None) -> DataFrame:
+    """Observations of listed series (exact ids) with a valid 'YYYY-MM-DD' date on or after ``start``.
+
+    The series are a list, or else the ids of the ``names`` dimension (a
+    semi-join the planner broadcasts by its measured size).
+    """
+    if series is not None:
+        macro = macro.where(F.col("series_id").isin(list(series)))
+    elif names is not None:
+        ids = names.select(F.col("series_id").alias("_id"))
+        macro = macro.join(ids, macro["series_id"] == ids["_id"], "left_semi")
+    else:
+        raise ValueError("give series or names")
     date = iso_date(F.col("date"))
-    return macro.where(F.col("series_id").isin(wanted) & date.isNotNull() & (date >= F.lit(start).cast("date")))
+    return macro.where(date >= F.lit(start).cast("date"))
 
 
 def name_series(ids: DataFrame, names: DataFrame) -> DataFrame:

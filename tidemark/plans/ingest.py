@@ -122,16 +122,9 @@ def select_observations(
     start: str = observations.DEFAULT_START,
 ) -> DataFrame:
     """Decoded macro observations of configured series dated on or after ``start``."""
-    from tidemark.functions.times import iso_date
-
     macro = decoded_macro(spark, folder).select(*messages.MACRO_COLUMNS)
-    if series is None:
-        ids = tables.load(spark, folder, "series_names").select(F.col("series_id").alias("_id"))
-        macro = macro.join(ids, macro["series_id"] == ids["_id"], "left_semi")
-    else:
-        macro = macro.where(F.col("series_id").isin(list(series)))
-    date = iso_date(F.col("date"))
-    return macro.where(date.isNotNull() & (date >= F.lit(start).cast("date")))
+    names = None if series is not None else tables.load(spark, folder, "series_names")
+    return macro_ops.select_observations(macro, start, series, names)
 
 
 def newest_articles(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
