@@ -7,7 +7,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same

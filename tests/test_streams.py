@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.operators import bars as bar_ops
-from tidemark.plans import lake as lake_queries
 from tidemark.plans import queries, streams
 from tidemark.sources import cache, jdbc, lake
-from tidemark.streaming import fanout, jobs, late, replay
+from tidemark.streaming import fanout, jobs, late
 
 SLICES = 4
 
@@ -157,7 +156,10 @@ def test_stream_market_intelligence_fans_out(spark, small, tmp_path):
     cache_dir = tmp_path / "cache"
     cache_dir.mkdir()
     target = str(cache_dir)
-    writer = lambda entries: cache.write_cache(entries, lambda: FileCache(target))
+
+    def writer(entries):
+        cache.write_cache(entries, lambda: FileCache(target))
+
     streamed_df = streams.stream_market_intelligence(spark, small, slices=SLICES, jdbc_url=url, cache_writer=writer)
     streamed = _pd(streamed_df)
     _check_against_batch(streamed, spark, small)
