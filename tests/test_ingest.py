@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_frame
 from tidemark.plans import ingest
@@ -81,3 +82,19 @@ def test_newest_articles(spark, folder):
 
 def test_raw_archive(spark, folder, tmp_path):
     assert_same(ingest.raw_archive(spark, folder, archive_path=str(tmp_path / "a")), folder, ingest.RAW_ARCHIVE_SQL)
+
+
+def test_published_trades_decode_back(spark, folder, tmp_path):
+    """Raw frames -> trade topic -> decoded trades gives the normalised records."""
+    from tidemark.sources import topics
+
+    records = ingest.trade_ingest(spark, folder)
+    ingest.publish_records(records, "trades_topic", landing_folder=str(tmp_path))
+    landed = topics.read_topic(spark, str(tmp_path / "trades_topic"))
+    from tidemark.sources import messages
+
+    decoded = messages.decode_trade_messages(landed).select(
+        F.col("symbol").alias("key"), "symbol", "price", "quantity", "trade_id", "event_time", "ingestion_time", "source"
+    )
+    assert decoded.exceptAll(records).count() == 0 and records.exceptAll(decoded).count() == 0
+    assert landed.where(F.col("key").isNull()).count() == records.where(F.col("key").isNull()).count()

@@ -217,3 +217,19 @@ def test_topic_scan_positions_and_restart(spark, small):
     rep.run([q], nxt)
     q.stop()
     assert spark.read.schema(scan.schema).parquet(f"{work}/out").count() == total
+
+
+def test_stream_archive_survives_restart(spark, small):
+    from tidemark.sources import archive
+
+    path = streams.stream_raw_archive(spark, small, slices=SLICES, stop_after=2)
+    got = archive.read_archive(spark, path)
+    assert got.count() == sum(
+        spark.read.parquet(f"{small}/{t}.parquet").count() for t in ("trade_messages", "news_messages", "macro_messages")
+    )
+    dup = got.groupBy("feed", "partition", "offset", "value").count().where(F.col("count") > 1)
+    raw_dup = sum(
+        spark.read.parquet(f"{small}/{t}.parquet").groupBy("partition", "offset", "value").count().where(F.col("count") > 1).count()
+        for t in ("trade_messages", "news_messages", "macro_messages")
+    )
+    assert dup.count() == raw_dup

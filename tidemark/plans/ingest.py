@@ -190,3 +190,40 @@ SELECT url, title, description, source, published_at, event_ts FROM (
 # Trades of the default symbols; observations of the named series; names of every series seen;
 # the five newest distinct articles; the raw archive rows.
 SELECT_SYMBOLS_SQL, SELECT_OBSERVATIONS_SQL, NAME_SERIES_SQL, NEWEST_ARTICLES_SQL, RAW_ARCHIVE_SQL = _sqls()
+
+
+def publish_records(
+    records: DataFrame,
+    topic: str,
+    kafka: dict[str, str] | None = None,
+    landing_folder: str | None = None,
+) -> None:
+    """Publish normalised records as JSON values keyed by their ``key`` column.
+
+    Trade records are keyed by symbol, articles by publisher (or 'unknown')
+    and observations by series id, so each topic's partitioning keeps one
+    key's messages in order.
+    """
+    from tidemark.sources import topics
+
+    topics.publish(topics.keyed_json(records), topic, kafka, landing_folder)
+
+
+def publish_feeds(
+    spark: SparkSession,
+    folder: str,
+    kafka: dict[str, str] | None = None,
+    landing_folder: str | None = None,
+) -> dict[str, str]:
+    """Normalise the raw feed captures of a folder and publish them to their topics.
+
+    Returns the topic name of each feed. Without Kafka options the topics
+    are landed as Parquet folders under ``landing_folder`` (default: a new
+    folder under the checkpoint root).
+    """
+    target = landing_folder if kafka is not None or landing_folder else session.work_folder(spark, "topics")
+    names = {"trades": "trades_topic", "news": "news_topic", "macro": "fred_topic"}
+    publish_records(trade_ingest(spark, folder), names["trades"], kafka, target)
+    publish_records(news_ingest(spark, folder), names["news"], kafka, target)
+    publish_records(macro_ingest(spark, folder), names["macro"], kafka, target)
+    return {feed: f"{target}/{topic}" if kafka is None else topic for feed, topic in names.items()}
