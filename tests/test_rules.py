@@ -308,3 +308,14 @@ def test_alert_key_and_cache_key_forms(spark):
     entries = render.cache_entries(rows, "p").collect()
     assert sorted(r["key"] for r in entries) == ["p:X:latest", "p:market:latest"]
     assert all("sentiment_score" in json.loads(r["value"]) for r in entries)
+
+
+def test_text_fields_only_from_json_strings(spark):
+    values = [
+        '{"symbol": 123, "price": 1.5, "source": {"a": 1}, "event_time": "2031-03-04T00:00:01Z"}',
+        '{"symbol": "ÉTH\\u00e9", "price": 2, "source": "", "event_time": 5}',
+    ]
+    got = messages.decode_trade_messages(_messages(spark, values)).orderBy("offset").collect()
+    assert got[0]["symbol"] is None and got[0]["source"] is None and got[0]["price"] == 1.5
+    assert got[0]["event_time"] == "2031-03-04T00:00:01Z"
+    assert got[1]["symbol"] == "ÉTHé" and got[1]["source"] == "" and got[1]["event_time"] is None

@@ -3,16 +3,18 @@
 Each message value is UTF-8 JSON decoded against the feed's record schema
 with ``from_json`` in permissive mode: unknown fields are ignored, absent,
 null or mistyped fields become NULL (a price quoted as text is NULL), and a
-value that is not a JSON object leaves every decoded column NULL. Event time
-is read from ISO-8601 text with an explicit zone; other text gives NULL.
-Decoding is a narrow, per-row projection, so it never shuffles.
+value that is not a JSON object leaves every decoded column NULL. Text
+fields are read as VARIANT and kept only when the JSON value is a string,
+because a plain string field would turn a JSON number into its text.
+Event time is read from ISO-8601 text with an explicit zone; other text
+gives NULL. Decoding is a narrow, per-row projection, so it never shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tidemark.functions.once import select_once
 from tidemark.functions.times import ISO_INSTANT_PATTERN, iso_instant
@@ -29,13 +31,23 @@ def _decode(messages: DataFrame, schema: StructType, time_field: str) -> DataFra
     Other message columns (partition, offset, timestamp, topic) are kept so
     callers can order, deduplicate or archive by them.
     """
-    record = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
+    wire = StructType(
+        [StructField(f.name, VariantType()) if f.dataType == StringType() else f for f in schema.fields]
+    )
+    record = F.from_json(F.col("value").cast("string"), wire, {"mode": "PERMISSIVE"})
     kept = [c for c in messages.columns if c not in ("key", "value")]
     decoded = select_once(messages, *[F.col(c) for c in kept], record.alias("_record"))
-    fields = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
+    fields = [_typed(F.col("_record").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
     return decoded.select(*kept, *fields).withColumn("event_ts", iso_instant(F.col(time_field)))
 
 
+def _typed(field: Column, data_type) -> Column:
+    """A text field only when the JSON value is a string; other fields as parsed."""
+    if data_type == StringType():
+        return F.when(F.schema_of_variant(field) == F.lit("STRING"), field.cast("string"))
+    return field
+
+
 def decode_trade_messages(messages: DataFrame) -> DataFrame:
     """Trade records with ``event_ts`` from ``event_time``."""
     return _decode(messages, TRADE_SCHEMA, "event_time")
