@@ -222,8 +222,7 @@ def test_topic_scan_positions_and_restart(spark, small):
 def test_stream_archive_survives_restart(spark, small):
     from tidemark.sources import archive
 
-    path = streams.stream_raw_archive(spark, small, slices=SLICES, stop_after=2)
-    got = archive.read_archive(spark, path)
+    got = archive.read_archive(spark, streams.archive_stream_folder(spark, small, slices=SLICES, stop_after=2))
     assert got.count() == sum(
         spark.read.parquet(f"{small}/{t}.parquet").count() for t in ("trade_messages", "news_messages", "macro_messages")
     )
@@ -233,3 +232,10 @@ def test_stream_archive_survives_restart(spark, small):
         for t in ("trade_messages", "news_messages", "macro_messages")
     )
     assert dup.count() == raw_dup
+
+
+def test_stream_raw_archive_equals_batch_archive(spark, small):
+    from tests.compare import assert_same
+    from tidemark.plans import ingest
+
+    assert_same(streams.stream_raw_archive(spark, small, slices=SLICES), small, ingest.RAW_ARCHIVE_SQL)
