@@ -98,14 +98,19 @@ def rows(frame: pd.DataFrame, json_columns=(), date_columns=()) -> list[tuple]:
     return sorted(out, key=_sort_key)
 
 
+def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, json_columns=(), date_columns=()):
+    """Equal as multisets of rows, doubles equal to a relative 1e-9."""
+    got_rows = rows(got, json_columns, date_columns)
+    want_rows = rows(want, json_columns, date_columns)
+    assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
+    for i, (g, w) in enumerate(zip(got_rows, want_rows)):
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {i}: got={g} want={w}"
+
+
 def assert_same(spark_df, folder: str, sql: str, json_columns=(), ignore=()):
     got = spark_df.toPandas()
     want = duckdb_frame(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     keep = [c for c in got.columns if c not in ignore]
     dates = [f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"]
-    got_rows = rows(got[keep], json_columns, dates)
-    want_rows = rows(want[keep], json_columns, dates)
-    assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
-    for i, (g, w) in enumerate(zip(got_rows, want_rows)):
-        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"row {i}: spark={g} duckdb={w}"
+    assert_frames_close(got[keep], want[keep], json_columns, dates)
