@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
 
+# Inputs at least this large are worth spreading over every task slot before decoding.
+SPREAD_MIN_BYTES = 512 * 1024
+
+
+def _bytes_on_disk(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
 
 def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the session prepared for UTC.
 
-    With ``spread``, a table that scans into fewer partitions than the
-    cluster has task slots (a small file, or one large row group) is
-    repartitioned round-robin so the per-row decode runs on every core.
-    Large inputs already split into many partitions and are left as read,
-    so this never adds a shuffle at scale.
+    With ``spread``, a sizeable table that scans into fewer partitions than
+    the cluster has task slots (one large row group, say) is repartitioned
+    round-robin so the per-row decode runs on every core. Large inputs
+    already split into many partitions and small ones are not worth a
+    shuffle; both are left as read, so this never adds a shuffle at scale.
     """
     session.prepare(spark)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if spread:
         slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        if df.rdd.getNumPartitions() < slots and _bytes_on_disk(spark, path) >= SPREAD_MIN_BYTES:
             df = df.repartition(slots)
     return df
