@@ -30,7 +30,18 @@ def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> Da
     path = f"{folder.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots and _bytes_on_disk(spark, path) >= SPREAD_MIN_BYTES:
+        slots = _spread_to(spark, df, path)
+        if slots:
             df = df.repartition(slots)
     return df
+
+
+def _spread_to(spark: SparkSession, df: DataFrame, path: str) -> int | None:
+    """Task slots to spread over, or None when the input splits well, is small, or cannot be inspected."""
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= slots or _bytes_on_disk(spark, path) < SPREAD_MIN_BYTES:
+            return None
+        return slots
+    except Exception:
+        return None
