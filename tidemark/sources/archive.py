@@ -27,7 +27,15 @@ def archive_rows(messages: DataFrame, feed: str) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    rows.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("feed", "day").parquet(path)
+    """Append to the archive; rows are rebalanced on (feed, day) so adaptive
+    execution splits a heavy day over several tasks and files."""
+    (
+        rows.select(*ARCHIVE_COLUMNS)
+        .hint("rebalance", "feed", "day")
+        .write.mode("append")
+        .partitionBy("feed", "day")
+        .parquet(path)
+    )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -20,14 +20,15 @@ LAKE_PARTITIONS = ("symbol", "batch_id")
 def write_lake(rows: DataFrame, path: str) -> None:
     """Append stamped rows; a batch id already present is replaced, not duplicated.
 
-    Rows are clustered by (symbol, batch_id) first so each lake folder gets
-    one file per write rather than one per input task. Enriched rows are one
-    per symbol and minute, so a hot symbol is bounded by the minutes a batch
-    covers and is further spread across batch ids.
+    Rows are rebalanced on (symbol, batch_id) first, so each lake folder gets
+    about one file per write rather than one per input task. Rebalancing lets
+    adaptive execution split a folder whose rows outgrow the advisory
+    partition size (a hot symbol in a large backfill batch) over several
+    tasks and merge small ones.
     """
     (
         rows.select(*WRITTEN_COLUMNS)
-        .repartition(*LAKE_PARTITIONS)
+        .hint("rebalance", *LAKE_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LAKE_PARTITIONS)
