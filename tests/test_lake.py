@@ -138,3 +138,16 @@ def test_lake_symbol_filter_prunes(spark, data_root, tmp_path):
 
 def test_jdbc_roundtrip(spark, folder):
     assert_same(lake_queries.jdbc_roundtrip(spark, folder), folder, LAKE_SQL)
+
+
+def test_jdbc_append_is_at_least_once(spark, data_root):
+    from tidemark.sources import jdbc
+
+    folder = f"{data_root}/sf0.001"
+    url = "jdbc:derby:memory:append_twice;create=true"
+    rows = lake_queries.load_lake(spark, folder)
+    jdbc.append_table(rows, url, "twice")
+    jdbc.append_table(rows, url, "twice")
+    back = jdbc.read_table(spark, url, "twice")
+    assert back.count() == 2 * rows.count()
+    assert back.exceptAll(rows.unionAll(rows)).count() == 0
