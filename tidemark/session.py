@@ -6,6 +6,7 @@ and the text forms of timestamps are all defined in UTC.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -54,3 +55,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set for new streaming state.
+
+    A streaming query fixes its number of state partitions at its first
+    batch and keeps it for the life of the checkpoint. Jobs that start a new
+    checkpoint and run to completion (replays, backfills) size it to the
+    cluster's task slots unless ``count`` is given; the previous setting is
+    restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(count or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
