@@ -20,15 +20,16 @@ LAKE_PARTITIONS = ("symbol", "batch_id")
 def write_lake(rows: DataFrame, path: str) -> None:
     """Append stamped rows; a batch id already present is replaced, not duplicated.
 
-    Rows are rebalanced on (symbol, batch_id) first, so each lake folder gets
-    about one file per write rather than one per input task. Rebalancing lets
-    adaptive execution split a folder whose rows outgrow the advisory
-    partition size (a hot symbol in a large backfill batch) over several
-    tasks and merge small ones.
+    Rows are clustered by (symbol, batch_id) first, so each lake folder gets
+    one file per write rather than one per input task, and the folders are
+    written in parallel. Enriched rows are one per symbol and minute, so a
+    folder holds at most the minutes of one batch for one symbol: the
+    clustering key cannot grow with the data. (Adaptive rebalancing would
+    merge a small micro-batch into one task writing every folder in turn.)
     """
     (
         rows.select(*WRITTEN_COLUMNS)
-        .hint("rebalance", *LAKE_PARTITIONS)
+        .repartition(*LAKE_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LAKE_PARTITIONS)
