@@ -57,18 +57,18 @@ def news_windows(scored: DataFrame, window_micros: int = NEWS_WINDOW_MICROS) ->
 def first_copy_per_url(news: DataFrame, columns: list[str]) -> DataFrame:
     """Keep one message per non-null url: the earliest landed (timestamp, partition, offset).
 
-    Rows without a url are all kept. The pick is an aggregation, so a url
-    repeated by every poll is reduced map-side before the shuffle.
+    Rows without a url are all kept: each gets a group of its own. It is one
+    aggregation over one decode of the input, and a url repeated by every
+    poll is reduced map-side before the shuffle.
     """
     order = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
     payload = F.struct(*[F.col(c) for c in columns])
-    keyed = (
-        news.where(F.col("url").isNotNull())
-        .groupBy("url")
-        .agg(F.min_by(payload, order).alias("kept"))
-        .select("kept.*")
-    )
-    return keyed.unionByName(news.where(F.col("url").isNull()).select(*columns))
+    own_group = F.monotonically_increasing_id()
+    key = F.when(
+        F.col("url").isNotNull(), F.struct(F.col("url").alias("url"), F.lit(None).cast("bigint").alias("row"))
+    ).otherwise(F.struct(F.lit(None).cast("string").alias("url"), own_group.alias("row")))
+    grouped = news.groupBy(key.alias("_copy_key")).agg(F.min_by(payload, order).alias("kept"))
+    return grouped.select("kept.*")
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------
