@@ -239,3 +239,28 @@ def test_stream_raw_archive_equals_batch_archive(spark, small):
     from tidemark.plans import ingest
 
     assert_same(streams.stream_raw_archive(spark, small, slices=SLICES), small, ingest.RAW_ARCHIVE_SQL)
+
+
+def test_stream_news_windows_and_late_rows_account_for_batch(spark, small):
+    """Emitted news windows plus the news reported late equal the batch windows."""
+    from tidemark.sources import messages
+
+    work = session.work_folder(spark, "test-news-late")
+    rep = streams.TopicReplay(spark, small, ["news_messages"], work, SLICES)
+    windows = jobs.news_window_stream(rep.stream("news_messages"))
+    win_q = streams._file_sink(windows, f"{work}/windows", f"{work}/ck1")
+    decoded = messages.decode_news_messages(rep.stream("news_messages")).select("partition", "offset", "event_ts")
+    monitor = late.LateRowMonitor("news", 5 * 60_000_000, 10 * 60_000_000, f"{work}/late", f"{work}/marks")
+    late_q = decoded.writeStream.foreachBatch(monitor).option("checkpointLocation", f"{work}/ck2").start()
+    try:
+        rep.run([win_q, late_q])
+    finally:
+        win_q.stop()
+        late_q.stop()
+    streamed = _pd(spark.read.schema(windows.schema).parquet(f"{work}/windows"))
+    batch = _by_key(_pd(queries.news_windows(spark, small)), ["window_start"])
+    late_counts = _pd(late.read_late_rows(spark, f"{work}/late")).groupby("window_start").size().to_dict()
+    assert len(streamed) > 0 and streamed["window_start"].is_unique
+    for rec in streamed.to_dict("records"):
+        want = batch[(rec["window_start"],)]
+        assert rec["news_count"] + late_counts.get(rec["window_start"], 0) == want["news_count"]
