@@ -85,3 +85,15 @@ def test_lexicon_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(lexicon_score(F.col("text"))).collect()]
     assert got == [_python_score(t) for t in texts]
+
+
+def test_serving_plans_aggregate_instead_of_windowing(spark, folder):
+    from tidemark.plans import ingest, lake
+
+    for df in (lake.lake_dedup(spark, folder), lake.latest_per_symbol(spark, folder)):
+        plan = _plan(df)
+        assert "Window" not in plan and "Aggregate" in plan
+    for df in (lake.recent_alerts(spark, folder), lake.symbol_history(spark, folder), ingest.newest_articles(spark, folder)):
+        assert "TakeOrderedAndProject" in _plan(df)
+    history = _plan(lake.symbol_history(spark, folder))
+    assert "EqualTo(symbol,BTCUSDT)" in history
