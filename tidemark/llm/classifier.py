@@ -37,7 +37,7 @@ BIAS, REPEAT = 0, 1
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weight number and value of every n-gram of every text, and the text it belongs to."""
-    hashes, bounds = words.hashed_words(texts, lower=False)
+    hashes, bounds = words.hashed_words(texts, words.EXACT)
     owner = words.owners(bounds)
     pair = owner[1:] == owner[:-1]
     pairs = words.chain(hashes[:-1], hashes[1:])

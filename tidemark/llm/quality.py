@@ -94,7 +94,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     count = len(bounds) - 1
     starts, ends = words.word_spans(data, bounds)
     firsts = np.searchsorted(starts, bounds)
-    hashes = words.span_hashes(data, starts, ends, lower=False)
+    hashes = words.span_hashes(data, starts, ends, words.EXACT)
     letters = ~words.BLANK[data] & ((data & 0xC0) != 0x80)
 
     breaks = np.flatnonzero(data == 10)
@@ -106,7 +106,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     filled = np.searchsorted(starts, line_end) > np.searchsorted(starts, line_start)
     line_start, line_end = line_start[filled], line_end[filled]
     line_owner = np.searchsorted(bounds, line_start, side="right") - 1
-    lines = words.span_hashes(data, line_start, line_end, lower=False)
+    lines = words.span_hashes(data, line_start, line_end, words.EXACT)
 
     out = {
         "n_words": np.diff(firsts),

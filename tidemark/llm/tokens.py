@@ -66,7 +66,7 @@ class Encoder:
         cut[ends] = cut[bounds] = True
         cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
-        keys = words.span_hashes(data, starts, ends, lower=False)
+        keys = words.span_hashes(data, starts, ends, words.EXACT)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         # A line break before each piece keeps it apart from the one before; it is a token of its own
         # unless blanks follow, so pieces that begin with a blank go without.

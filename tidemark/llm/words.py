@@ -39,7 +39,9 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-VALUES = {lower: _byte_values(lower) for lower in (True, False)}
+#: Byte values that tell A-Z from a-z, that don't, and that also pass over ASCII punctuation.
+EXACT, LOWER, LETTERS = _byte_values(False), _byte_values(True), _byte_values(True)
+LETTERS[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -84,7 +86,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = LOWER) -> np.ndarray:
     """Hash of each span; spans are sorted and don't overlap."""
     out = np.empty(len(starts), dtype=U)
     done = 0
@@ -94,18 +96,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
         size = int(ends[upto - 1] - base)
         up, down = _power_tables(BLOCK) if size <= BLOCK else _power_tables(1 << size.bit_length())
         sums = np.zeros(size + 1, dtype=U)
-        np.cumsum(VALUES[lower][data[base : base + size]] * up[:size], out=sums[1:])
+        np.cumsum(values[data[base : base + size]] * up[:size], out=sums[1:])
         s, e = starts[done:upto] - base, ends[done:upto] - base
         out[done:upto] = (sums[e] - sums[s]) * down[s]
         done = upto
     return mix(out)
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, values: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of the first word of each text (one more at the end)."""
     data, bounds = text_bytes(texts)
     starts, ends = word_spans(data, bounds)
-    return span_hashes(data, starts, ends, lower), np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends, values), np.searchsorted(starts, bounds)
 
 
 def chain(before: np.ndarray, word: np.ndarray) -> np.ndarray:
