@@ -218,6 +218,23 @@ def leaked(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     return found.withColumnRenamed("key", key)
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that leak no benchmark item, with all their columns."""
+    at, schema = docs.columns.index(text), docs.schema
+    for _, items in item_blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for piece in words.slices(batch, text, 4 << 20):
+                    clean = np.ones(piece.num_rows, dtype=bool)
+                    clean[[row[0] for row in shared.value.leaks(piece.column(at))]] = False
+                    yield piece.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, schema)
+    return docs
+
+
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that is close to a benchmark item."""
     return leaked(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

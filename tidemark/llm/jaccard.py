@@ -3,8 +3,8 @@
 1. Texts with the same set of shingles are folded into one.
 2. The others are gathered into families: min-hash keys over several shingles
    each put texts together that may be similar, and families are the connected
-   components of those keys. A pair at the threshold has no key in common with a
-   chance of about 1e-8, and pairs of higher similarity with less.
+   components of those keys. A pair with a similarity of 0.85 has no key in common
+   with a chance of about 1e-8 (0.8: 5e-6), and more similar pairs with less.
 3. In a family, similar texts form groups, and a matrix holds each group's union
    of shingles. A text's overlap with the union bounds its overlap with each
    member, so only groups that pass the bound are opened and compared exactly.
@@ -79,14 +79,14 @@ def min_hash_keys(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def outlines(docs: DataFrame, key: str, text: str) -> DataFrame:
+def outlines(docs: DataFrame, key: str, text: str, size: int = SHINGLE) -> DataFrame:
     """Per row: id, number of shingles, a digest of the set, and the keys."""
     source = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in words.slices(batch, "text", 2 << 20):
-                keys, bounds = shingle_sets(piece.column(1))
+                keys, bounds = shingle_sets(piece.column(1), size)
                 sums = [np.concatenate((np.zeros(1, U), np.cumsum(words.mix(keys ^ U(s))))) for s in (1, 2)]
                 digest = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
                 listed = pa.ListArray.from_arrays(
@@ -163,7 +163,7 @@ def forest(count: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.nda
     return root
 
 
-def links(texts: DataFrame, families: DataFrame, percent: int = PERCENT) -> DataFrame:
+def links(texts: DataFrame, families: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """Links (a, b) that connect whatever is similar within each family.
 
     `texts` has id and text, `families` has id, family and blocks: how many blocks its family is dealt into.
@@ -174,7 +174,7 @@ def links(texts: DataFrame, families: DataFrame, percent: int = PERCENT) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in words.slices(batch, "text", 4 << 20):
-                keys, bounds = shingle_sets(piece.column(1))
+                keys, bounds = shingle_sets(piece.column(1), size)
                 packed = [keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield piece.set_column(1, "text", pa.array(packed, pa.binary()))
 
@@ -218,9 +218,9 @@ def links(texts: DataFrame, families: DataFrame, percent: int = PERCENT) -> Data
     return tasks.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """For each row its key, `n_shingles`, and `component_id`: the least key that links reach from it."""
-    outline = staging.written(outlines(docs, key, text), "outlines")
+    outline = staging.written(outlines(docs, key, text, size), "outlines")
     same = outline.where("n > 0").groupBy("n", "d1", "d2")
     firsts = same.agg(F.min("id").alias("first"))
     copies = outline.where("n > 0").join(firsts, ["n", "d1", "d2"])
@@ -236,7 +236,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     families = staging.written(sized.select("id", "family").join(blocks, "family").select("id", "family", "blocks"), "families")
 
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    found = links(texts, families, percent).union(copies.where("id != first").select("id", "first"))
+    found = links(texts, families, percent, size).union(copies.where("id != first").select("id", "first"))
     roots = components(found, "a", "b")
     return (
         outline.select("id", "n")
@@ -245,6 +245,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     )
 
 
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows, with all their columns, but of each group of similar texts only the one with the least key."""
+    others = similar_groups(docs, key, text, percent, size).where(F.col(key) != F.col("component_id"))
+    return docs.join(others.select(key), key, "left_anti").select(docs.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose sets of four-word shingles are at least 85 percent alike."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))

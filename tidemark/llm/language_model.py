@@ -29,11 +29,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import staging, words
+from tidemark.llm.blocks import Blocks
 
 U = np.uint64
 START, END = words.mix(np.array([101, 202], dtype=U))
@@ -41,8 +41,6 @@ START, END = words.mix(np.array([101, 202], dtype=U))
 WORD_BITS = 8
 #: Pairs that one part of the filter is made for.
 PART_PAIRS = 1 << 20
-#: Bytes of one broadcast block.
-BLOCK_BYTES = 24 << 20
 #: Hash functions for a pair's first level and for each higher one.
 FIRST_PROBES, MORE_PROBES = 7, 3
 TOP_LEVEL = 40
@@ -194,30 +192,6 @@ def word_tables(counted: DataFrame, pairs: DataFrame) -> DataFrame:
     return own.union(pairs.select("follow", "types", "mass").mapInArrow(deal, schema)).groupBy("part").applyInArrow(merge, schema)
 
 
-class Blocks:
-    """Broadcast blocks of a table of packed rows, each of bounded size."""
-
-    def __init__(self, table: DataFrame, names: list[str]):
-        self.blocks: list[Broadcast] = []
-        held: list[tuple] = []
-        for row in table.select("part", *names).orderBy("part").toLocalIterator():
-            if held and sum(len(x) for r in held for x in r[1:]) + sum(map(len, row[1:])) > BLOCK_BYTES:
-                self._share(table, held)
-                held = []
-            held.append(tuple(row))
-        if held:
-            self._share(table, held)
-
-    def _share(self, table: DataFrame, held: list[tuple]) -> None:
-        self.blocks.append(table.sparkSession.sparkContext.broadcast(held))
-
-    def __iter__(self) -> Iterator[list[tuple]]:
-        """Each block in turn; a worker forgets a block before it loads the next."""
-        for block in self.blocks:
-            yield block.value
-            vars(block).pop("_value", None)
-
-
 class Model:
     """What scoring needs: word tables, the filter, and a few totals."""
 

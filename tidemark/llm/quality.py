@@ -146,6 +146,18 @@ def with_quality(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     return source.mapInArrow(run, schema)
 
 
+def passing(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that pass, with all their columns."""
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in words.slices(batch, text, 4 << 20):
+                yield piece.filter(pa.array(measure(piece.column(at))["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document: its statistics, the basic rules and the compression bands."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -88,23 +88,17 @@ class Encoder:
         offsets = np.zeros(len(first), dtype=np.int64)
         offsets[order] = np.cumsum(sizes[order]) - sizes[order]
         pool = np.concatenate([found for _, found in ids])
-        out = pool[_ranges(offsets[which], sizes[which])]
+        out = pool[words.ranges(offsets[which], sizes[which])]
         ends_at = np.concatenate(([0], np.cumsum(sizes[which])))
         return out, ends_at[np.searchsorted(cuts, bounds)]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers start, start + 1, ... of each range in turn."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
-
-
 def _joined(data: np.ndarray, spans: np.ndarray, lead: int) -> np.ndarray:
     """The spans in a row, each behind `lead` line breaks."""
     sizes = spans[:, 1] - spans[:, 0] + lead
     out = np.full(int(sizes.sum()), 10, dtype=np.uint8)
     starts = np.cumsum(sizes) - sizes
-    out[_ranges(starts + lead, sizes - lead)] = data[_ranges(spans[:, 0], sizes - lead)]
+    out[words.ranges(starts + lead, sizes - lead)] = data[words.ranges(spans[:, 0], sizes - lead)]
     return out
 
 

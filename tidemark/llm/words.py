@@ -45,7 +45,7 @@ LETTERS[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     if size not in _powers:
         both = []
@@ -94,7 +94,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         base = starts[done]
         upto = max(done + 1, int(np.searchsorted(ends, base + BLOCK, side="right")))
         size = int(ends[upto - 1] - base)
-        up, down = _power_tables(BLOCK) if size <= BLOCK else _power_tables(1 << size.bit_length())
+        up, down = power_tables(BLOCK) if size <= BLOCK else power_tables(1 << size.bit_length())
         sums = np.zeros(size + 1, dtype=U)
         np.cumsum(values[data[base : base + size]] * up[:size], out=sums[1:])
         s, e = starts[done:upto] - base, ends[done:upto] - base
@@ -115,6 +115,12 @@ def chain(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * U(ROOT) + word)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers start, start + 1, ... of each range in turn."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each item the number of the text it belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
