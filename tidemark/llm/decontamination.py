@@ -55,40 +55,25 @@ def runs(hashes: np.ndarray) -> np.ndarray:
     return key
 
 
-def walk(rows: np.ndarray, number: int) -> np.ndarray:
-    """The random walk over each row: at every step it notes its word, then stays or goes on as the word's hash says."""
-    count, size = rows.shape
-    padded = np.column_stack((rows, np.zeros(count, dtype=U)))
-    at, line, out = np.zeros(count, dtype=np.int64), np.arange(count), np.empty((count, 3 * size), dtype=U)
-    for step in range(3 * size):
-        word = padded[line, at]
-        out[:, step] = word
-        at = np.minimum(at + (words.mix(word + U(1 + step + (number << 20))) & U(1)).astype(np.int64), size)
-    return out
-
-
-def likely_pairs(windows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of windows and items of one size that agree on a whole sample of some walk."""
-    found = [np.zeros(0, dtype=np.int64)]
-    size = items.shape[1]
+def sample_keys(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For every sample of every random walk, a key of each row's size and of what its walk noted at the sampled steps.
+
+    Rows hold `sizes` words and then zeros. At every step a walk notes its word, then stays or goes on as that
+    word's hash says. The end of a walk is mostly past the row, so samples come from its first two thirds.
+    """
+    line, last = np.arange(len(rows)), 3 * rows.shape[1]
+    padded = np.column_stack((rows, np.zeros(len(rows), dtype=U)))
+    noted = np.empty((last, len(rows)), dtype=U)
     for number in range(WALKS):
-        draw = np.random.default_rng(number)
-        left, right = walk(windows, number), walk(items, number)
-        for _ in range(SAMPLES):
-            # The end of a walk is mostly past the text, so samples come from its first two thirds.
-            chosen = draw.integers(0, 2 * size, POSITIONS)
-            a, b = left[:, chosen[0]], right[:, chosen[0]]
-            for c in chosen[1:]:
-                a, b = words.chain(a, left[:, c]), words.chain(b, right[:, c])
-            order = np.argsort(b)
-            low, high = np.searchsorted(b[order], a), np.searchsorted(b[order], a, side="right")
-            n = high - low
-            window = np.repeat(np.arange(len(a)), n)
-            item = order[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
-            found.append(window * len(items) + item)
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs // len(items), pairs % len(items)
+        at = np.zeros(len(rows), dtype=np.int64)
+        for step in range(last):
+            word = noted[step] = padded[line, at]
+            at = np.minimum(at + (words.mix(word + U(1 + step + (number << 20))) & U(1)).astype(np.int64), sizes)
+        for chosen in np.random.default_rng(number).random((SAMPLES, POSITIONS)):
+            key = sizes.astype(U)
+            for share in chosen:
+                key = words.chain(key, noted[(share * 2 * sizes).astype(np.int64), line])
+            yield key
 
 
 def align(regions: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,6 +107,10 @@ class Items:
         self.keys, self.key_size, self.key_place = keys[order], self.sizes[item][order], place[order]
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[keys >> U(42)] = True
+        padded = np.zeros((len(rows), self.sizes.max()), dtype=U)
+        for i, own in enumerate(self.words):
+            padded[i, : len(own)] = own
+        self.samples = [(np.sort(k), np.argsort(k)) for k in sample_keys(padded, self.sizes)]
 
     def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and text of every window that three of an item's words in a row suggest."""
@@ -129,7 +118,7 @@ class Items:
         at = np.flatnonzero(self.maybe[key >> U(42)])
         low, high = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], side="right")
         n = high - low
-        hit = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+        hit = words.ranges(low, n)
         at = np.repeat(at, n)
         owner = np.searchsorted(bounds, at, side="right") - 1
         within = at + SEED <= bounds[owner + 1]
@@ -141,34 +130,45 @@ class Items:
             start, size, owner = start[one], size[one], owner[one]
         return start, size, owner
 
+    def likely_pairs(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and items of one size that agree on a whole sample of some walk."""
+        found = [np.zeros(0, dtype=np.int64)]
+        for key, (known, order) in zip(sample_keys(rows, sizes), self.samples):
+            low = np.searchsorted(known, key)
+            n = np.searchsorted(known, key, side="right") - low
+            found.append(np.repeat(np.arange(len(key)), n) * len(order) + order[words.ranges(low, n)])
+        pairs = np.sort(np.concatenate(found))
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.sizes))
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int, int]]:
         """Text, first word, word after the last, item, distance and the item's words, best place of each pair."""
         hashes, _, _, bounds = letters(texts)
         start, size, owner = self.windows(hashes, bounds)
         best: dict[tuple[int, int], tuple] = {}
-        for length in np.flatnonzero(np.bincount(size)).tolist() if len(size) else ():
-            same = np.flatnonzero(self.sizes == length)
-            items = np.stack([self.words[i] for i in same])
-            spare = int(MOST_CHANGED * length)
-            chosen = np.flatnonzero(size == length)
-            for part in np.array_split(chosen, 1 + len(chosen) * length // 1_000_000):
-                w, i = likely_pairs(_cut(hashes, bounds, start[part], owner[part], 0, length), items)
-                first = start[part][w] - spare
-                regions = _cut(hashes, bounds, first, owner[part][w], 0, length + 2 * spare)
-                distance, begin, end = align(regions, items[i])
+        for part in np.array_split(np.arange(len(start)), 1 + len(start) // 20_000) if len(start) else ():
+            rows = _cut(hashes, bounds, start[part], owner[part], int(size[part].max()))
+            rows[np.arange(rows.shape[1]) >= size[part][:, None]] = 0
+            window, item = self.likely_pairs(rows, size[part])
+            window = part[window]
+            for length in np.flatnonzero(np.bincount(size[window])).tolist() if len(window) else ():
+                same = size[window] == length
+                w, i, spare = window[same], item[same], int(MOST_CHANGED * length)
+                first = start[w] - spare
+                regions = _cut(hashes, bounds, first, owner[w], length + 2 * spare)
+                distance, begin, end = align(regions, np.stack([self.words[k] for k in i]))
                 for k in np.flatnonzero(distance <= spare).tolist():
-                    text, item = int(owner[part][w[k]]), int(same[i[k]])
+                    pair = int(owner[w[k]]), int(i[k])
                     place = (int(distance[k]), int(first[k] + begin[k]), int(first[k] + end[k]))
-                    best[text, item] = min(place, best.get((text, item), place))
+                    best[pair] = min(place, best.get(pair, place))
         for (text, item), (distance, begin, end) in sorted(best.items()):
             yield text, begin, end, int(self.numbers[item]), distance, int(self.sizes[item])
 
 
-def _cut(hashes: np.ndarray, bounds: np.ndarray, start: np.ndarray, owner: np.ndarray, fill: int, size: int) -> np.ndarray:
-    """`size` words from each start; places outside the text hold `fill`."""
+def _cut(hashes: np.ndarray, bounds: np.ndarray, start: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """`size` words from each start; places outside the text hold 0."""
     at = start[:, None] + np.arange(size)
     inside = (at >= bounds[owner][:, None]) & (at < bounds[owner + 1][:, None])
-    return np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], U(fill))
+    return np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], U(0))
 
 
 def item_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[tuple[list, Items]]:
