@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 #: Bytes of one block.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 
 
 class Blocks:

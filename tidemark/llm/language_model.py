@@ -40,7 +40,9 @@ START, END = words.mix(np.array([101, 202], dtype=U))
 #: Word tables are dealt by the first bits of a word's hash.
 WORD_BITS = 8
 #: Pairs that one part of the filter is made for.
-PART_PAIRS = 1 << 20
+PART_PAIRS = 1 << 19
+#: Bytes of text that a worker looks up at once.
+SLICE = 4 << 20
 #: Hash functions for a pair's first level and for each higher one.
 FIRST_PROBES, MORE_PROBES = 7, 3
 TOP_LEVEL = 40
@@ -108,7 +110,7 @@ def _tallied(texts: DataFrame, tally: Callable, names: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in words.slices(batch, "text"):
+            for piece in words.slices(batch, "text", SLICE):
                 rows = list(_split(*tally(piece.column(0))))
                 columns = [pa.array([values[k] for _, values in rows], pa.binary()) for k in range(len(names))]
                 yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.int64()), *columns], names=["part", *names])
@@ -243,9 +245,11 @@ class Model:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         token, before, bounds = tokens(texts)
-        different, which = np.unique(np.concatenate((token, before)), return_inverse=True)
+        different, own = np.unique(np.append(token, START), return_inverse=True)
         counts, types, mass = self.look_up(different)
-        own, previous = which[: len(token)], which[len(token) :]
+        previous = np.append(own[-1:], own[:-2])
+        previous[bounds[:-1]] = own[-1]
+        own = own[:-1]
         share = (counts + 0.5) / (self.n + 0.5 * (self.different + 1))
         p = share[own]
         base = np.log10(p)
@@ -273,7 +277,7 @@ def with_scores(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in words.slices(batch, "text"):
+            for piece in words.slices(batch, "text", SLICE):
                 found = model.score(piece.column(1))
                 yield pa.RecordBatch.from_arrays([piece.column(0), *(pa.array(found[n]) for n in names)], names=["key", *names])
 
