@@ -12,12 +12,20 @@ def test_state_partitions_are_restored(spark):
     assert spark.conf.get(key) == before
 
 
-def test_only_sizeable_single_split_tables_are_spread(spark, data_root):
-    slots = spark.sparkContext.defaultParallelism
-    small = tables.load(spark, f"{data_root}/sf0.001", "series_names")
-    assert small.rdd.getNumPartitions() < slots or slots == 1
-    big = tables.load(spark, f"{data_root}/sf0.1", "trade_messages")
-    assert big.rdd.getNumPartitions() == slots
+def test_a_chosen_partition_setting_is_kept(spark):
+    key = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(key)
+    with session.state_partitions(spark):
+        assert spark.conf.get(key) == chosen
+
+
+def test_tables_are_read_alike_whatever_their_size(spark, data_root):
+    def plan(scale):
+        df = tables.load(spark, f"{data_root}/{scale}", "trade_messages")
+        return df._jdf.queryExecution().optimizedPlan().getClass().getSimpleName()
+
+    assert plan("sf0.001") == plan("sf0.1") == "LogicalRelation"
+    assert tables.load(spark, f"{data_root}/sf0.001", "trade_messages", partitions=5).rdd.getNumPartitions() == 5
 
 
 def test_kafka_credentials_are_escaped():

@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
-NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: optional sign and digits.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
+# How a double outside the plain range is printed: sign, digit, fraction, power of ten.
+_SCIENTIFIC_PATTERN = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 
 def relative_volatility(price_stddev: Column, avg_price: Column) -> Column:
@@ -32,12 +34,16 @@ def integer_text(text: Column) -> Column:
 def plain_decimal_text(value: Column) -> Column:
     """A double as plain decimal text ('4.33', '159321.0', '25000000.0').
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific notation; those
-    are rewritten through a decimal so the text stays plain.
+    Spark prints doubles outside [1e-3, 1e7) as a digit, a fraction and a power
+    of ten. The point is moved within those digits, so none is lost and the text
+    reads back as the same double.
     """
     text = value.cast("string")
-    as_decimal = F.regexp_replace(
-        text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"
-    )
-    plain = F.when(as_decimal.endswith("."), F.concat(as_decimal, F.lit("0"))).otherwise(as_decimal)
-    return F.when(text.rlike("[eE]") & plain.isNotNull(), plain).otherwise(text)
+    sign, first, fraction, power = (F.regexp_extract(text, _SCIENTIFIC_PATTERN, i) for i in range(1, 5))
+    digits = F.concat(first, F.when(fraction == "0", F.lit("")).otherwise(fraction))
+    shift = power.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    whole = F.rpad(F.substr(digits, F.lit(1), shift + 1), shift + 1, F.lit("0"))
+    rest = F.substr(digits, shift + 2)
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(~text.rlike(_SCIENTIFIC_PATTERN), text).when(shift < 0, small).otherwise(large)

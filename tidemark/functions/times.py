@@ -12,10 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date 'T' time, optional fraction, then 'Z' or a +HH:MM / -HH:MM offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+
+# A fraction beyond microseconds, which are all that a timestamp holds.
+LONG_FRACTION_PATTERN = r"(\.\d{6})\d+"
 
 # A calendar date written as YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -23,7 +26,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text with an explicit zone to a UTC timestamp, else NULL."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+    return F.when(
+        text.rlike(ISO_INSTANT_PATTERN), F.regexp_replace(text, LONG_FRACTION_PATTERN, "$1").try_cast("timestamp")
+    )
 
 
 def iso_date(text: Column) -> Column:

@@ -9,6 +9,8 @@ macro snapshot side is one row per day and is broadcast by its measured size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ HIGH_RISK_VOLATILE_MINUTES = 5
 HIGH_RISK_VOLATILITY = 0.05
 
 
-def _daily(lake: DataFrame) -> DataFrame:
-    return lake_dedup(lake).withColumn("day", F.to_date(F.col("window_start")))
+def _daily(lake: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated rows with their day; of the two long text columns only those in ``texts``."""
+    columns = [c for c in lake.columns if c not in {"sample_headline", "macro_snapshot"} - {*texts}]
+    return lake_dedup(lake, columns).withColumn("day", F.to_date(F.col("window_start")))
 
 
 def _correlation(x: str, y: str) -> F.Column:
@@ -135,7 +139,7 @@ def macro_enriched_prices(lake: DataFrame) -> DataFrame:
     that day that has one; days without a snapshot keep one row with NULL
     series.
     """
-    rows = _daily(lake)
+    rows = _daily(lake, ["macro_snapshot"])
     prices = rows.groupBy("symbol", "day").agg(
         _weighted_price().alias("mean_price"),
         F.min("min_price").alias("low_price"),

@@ -9,14 +9,22 @@ holding a third of the lake never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.bars import SENTIMENT_THRESHOLD, VOLATILITY_THRESHOLD, breaches
 from tidemark.sources.schemas import WRITTEN_COLUMNS
 
+ALERT_COLUMNS = ("symbol", "window_start", "volatility", "sentiment_score", "sample_headline")
+HISTORY_COLUMNS = ("symbol", "window_start", "avg_price", "volatility", "sentiment_score", "sample_headline")
+
 
-def _pick(lake: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def _pick(lake: DataFrame, keys: list[str], order: list[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The greatest row of each key; ``columns`` keeps the scan and the shuffle to what the caller uses."""
+    if columns is not None:
+        lake = lake.select(*dict.fromkeys([*keys, *order, *columns]))
     payload = F.struct(*[F.col(c) for c in lake.columns])
     ranked = F.struct(*[F.col(c) for c in order])
     return lake.groupBy(*keys).agg(F.max_by(payload, ranked).alias("_row")).select(
@@ -24,9 +32,9 @@ def _pick(lake: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
-def lake_dedup(lake: DataFrame) -> DataFrame:
+def lake_dedup(lake: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (symbol, window_start): greatest batch_id, then latest processed_at."""
-    return _pick(lake, ["symbol", "window_start"], ["batch_id", "processed_at"])
+    return _pick(lake, ["symbol", "window_start"], ["batch_id", "processed_at"], columns)
 
 
 def latest_per_symbol(lake: DataFrame) -> DataFrame:
@@ -43,11 +51,11 @@ def symbol_history(lake: DataFrame, symbol: str = "BTCUSDT", n: int = 100) -> Da
     The symbol filter is on the grouping key, so it is pushed below the
     deduplication into the scan (and prunes a lake partitioned by symbol).
     """
-    one = lake_dedup(lake.where(F.col("symbol") == F.lit(symbol)))
+    one = lake_dedup(lake.where(F.col("symbol") == F.lit(symbol)), HISTORY_COLUMNS)
     return (
         one.orderBy(F.col("window_start").desc())
         .limit(n)
-        .select("symbol", "window_start", "avg_price", "volatility", "sentiment_score", "sample_headline")
+        .select(*HISTORY_COLUMNS)
     )
 
 
@@ -62,11 +70,11 @@ def lake_alerts(
 
 def recent_alerts(lake: DataFrame, n: int = 100) -> DataFrame:
     """The newest ``n`` deduplicated alert rows across symbols."""
-    alerting = lake_alerts(lake_dedup(lake))
+    alerting = lake_alerts(lake_dedup(lake, ALERT_COLUMNS))
     return (
         alerting.orderBy(F.col("window_start").desc(), F.col("symbol").asc_nulls_last())
         .limit(n)
-        .select("symbol", "window_start", "volatility", "sentiment_score", "sample_headline")
+        .select(*ALERT_COLUMNS)
     )
 
 

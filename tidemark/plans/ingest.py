@@ -6,26 +6,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import session, tables
 from tidemark.operators import macro as macro_ops
 from tidemark.plans.queries import decoded_macro, decoded_news, decoded_trades
-from tidemark.sources import articles, exchange, messages, observations
+from tidemark.sources import articles, exchange, messages, observations, topics
+
+# The topic that each feed is published to.
+TOPICS = {"trades": "trades_topic", "news": "news_topic", "macro": "fred_topic"}
 
 
 def _classified_frames(spark: SparkSession, folder: str) -> DataFrame:
     return exchange.classify_frames(tables.load(spark, folder, "exchange_frames"))
 
 
+def _trades(
+    spark: SparkSession,
+    folder: str,
+    symbols: Sequence[str] = exchange.DEFAULT_SYMBOLS,
+    source: str = exchange.DEFAULT_SOURCE,
+) -> DataFrame:
+    return exchange.select_trade_symbols(exchange.trade_records(_classified_frames(spark, folder), source), symbols)
+
+
 def trade_ingest(
     spark: SparkSession,
     folder: str,
     symbols: Sequence[str] = exchange.DEFAULT_SYMBOLS,
     source: str = exchange.DEFAULT_SOURCE,
+    landing_folder: str | None = None,
 ) -> DataFrame:
-    """Accepted exchange frames of the configured symbols as trade records keyed by symbol."""
-    records = exchange.trade_records(_classified_frames(spark, folder), source)
-    return exchange.select_trade_symbols(records, symbols)
+    """Publish the accepted frames of the configured symbols as trade records keyed by symbol, and read them back."""
+    return _through_topic(_trades(spark, folder, symbols, source), TOPICS["trades"], landing_folder)
 
 
 def normalize_trades(spark: SparkSession, folder: str, source: str = exchange.DEFAULT_SOURCE) -> DataFrame:
@@ -42,11 +55,15 @@ def _classified_responses(spark: SparkSession, folder: str) -> DataFrame:
     return articles.classify_responses(tables.load(spark, folder, "news_responses"))
 
 
-def news_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Articles of accepted news responses as records keyed by publisher."""
+def _news(spark: SparkSession, folder: str) -> DataFrame:
     return articles.news_records(articles.articles(_classified_responses(spark, folder)))
 
 
+def news_ingest(spark: SparkSession, folder: str, landing_folder: str | None = None) -> DataFrame:
+    """Publish the articles of accepted news responses as records keyed by publisher, and read them back."""
+    return _through_topic(_news(spark, folder), TOPICS["news"], landing_folder)
+
+
 def rejected_news_responses(spark: SparkSession, folder: str) -> DataFrame:
     """News responses rejected whole, with the reason."""
     return articles.rejected_responses(_classified_responses(spark, folder))
@@ -74,17 +91,28 @@ def _listed_observations(spark, folder, series, start) -> DataFrame:
     return observations.listed(flat, tables.load(spark, folder, "series_names"), series, start)
 
 
-def macro_ingest(
+def _macro(
     spark: SparkSession,
     folder: str,
     series: Sequence[str] | None = None,
     start: str = observations.DEFAULT_START,
     source: str = observations.DEFAULT_SOURCE,
 ) -> DataFrame:
-    """Named observation records of the listed series from ``start``, missing values dropped."""
     return observations.macro_records(_listed_observations(spark, folder, series, start), source)
 
 
+def macro_ingest(
+    spark: SparkSession,
+    folder: str,
+    series: Sequence[str] | None = None,
+    start: str = observations.DEFAULT_START,
+    source: str = observations.DEFAULT_SOURCE,
+    landing_folder: str | None = None,
+) -> DataFrame:
+    """Publish named observation records of the listed series from ``start``, missing values dropped, and read them back."""
+    return _through_topic(_macro(spark, folder, series, start, source), TOPICS["macro"], landing_folder)
+
+
 def indicator_export(
     spark: SparkSession,
     folder: str,
@@ -161,7 +189,7 @@ def _sqls():
     select_obs_sql = f"""
 SELECT * FROM ({messages.DECODE_MACRO_SQL}) m
 WHERE series_id IN (SELECT series_id FROM series_names)
-  AND regexp_full_match(date, '{ISO_DATE_PATTERN[1:-1]}') AND TRY_CAST(date AS DATE) >= DATE '{observations.DEFAULT_START}'
+  AND regexp_full_match(date, '{ISO_DATE_PATTERN[1:-2]}') AND TRY_CAST(date AS DATE) >= DATE '{observations.DEFAULT_START}'
 """
     name_sql = f"""
 SELECT i.series_id, coalesce(n.series_name, i.series_id) AS series_name FROM (
@@ -204,26 +232,40 @@ def publish_records(
     and observations by series id, so each topic's partitioning keeps one
     key's messages in order.
     """
-    from tidemark.sources import topics
-
     topics.publish(topics.keyed_json(records), topic, kafka, landing_folder)
 
 
+def _through_topic(records: DataFrame, topic: str, landing_folder: str | None) -> DataFrame:
+    """Land records in a topic (a new one unless a folder is given) and decode them from there."""
+    spark = records.sparkSession
+    target = landing_folder or session.work_folder(spark, "topics")
+    publish_records(records, topic, landing_folder=target)
+    fields = StructType([f for f in records.schema.fields if f.name != "key"])
+    landed = topics.read_topic(spark, f"{target}/{topic}")
+    return landed.select(
+        F.col("key").cast("string").alias("key"), F.from_json(F.col("value").cast("string"), fields).alias("_r")
+    ).select("key", "_r.*")
+
+
 def publish_feeds(
     spark: SparkSession,
     folder: str,
-    kafka: dict[str, str] | None = None,
+    symbols: Sequence[str] = exchange.DEFAULT_SYMBOLS,
+    series: Sequence[str] | None = None,
+    start: str = observations.DEFAULT_START,
     landing_folder: str | None = None,
-) -> dict[str, str]:
-    """Normalise the raw feed captures of a folder and publish them to their topics.
+) -> DataFrame:
+    """Normalise the raw captures of all three feeds, publish them to their topics and read the messages back.
 
-    Returns the topic name of each feed. Without Kafka options the topics
-    are landed as Parquet folders under ``landing_folder`` (default: a new
-    folder under the checkpoint root).
+    The topics are landed as Parquet folders under ``landing_folder``
+    (default: a new folder under the checkpoint root). For a Kafka broker use
+    :func:`publish_records` with connection options.
     """
-    target = landing_folder if kafka is not None or landing_folder else session.work_folder(spark, "topics")
-    names = {"trades": "trades_topic", "news": "news_topic", "macro": "fred_topic"}
-    publish_records(trade_ingest(spark, folder), names["trades"], kafka, target)
-    publish_records(news_ingest(spark, folder), names["news"], kafka, target)
-    publish_records(macro_ingest(spark, folder), names["macro"], kafka, target)
-    return {feed: f"{target}/{topic}" if kafka is None else topic for feed, topic in names.items()}
+    target = landing_folder or session.work_folder(spark, "topics")
+    feeds = {"trades": _trades(spark, folder, symbols), "news": _news(spark, folder), "macro": _macro(spark, folder, series, start)}
+    for feed, records in feeds.items():
+        publish_records(records, TOPICS[feed], landing_folder=target)
+    landed = [topics.read_topic(spark, f"{target}/{TOPICS[feed]}") for feed in feeds]
+    return landed[0].union(landed[1]).union(landed[2]).select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )

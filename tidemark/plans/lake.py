@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import session, tables
 from tidemark.operators import serving
-from tidemark.sources import jdbc, lake, render
+from tidemark.sources import cache, jdbc, lake, render, topics
 from tidemark.sources.schemas import ENRICHED_COLUMNS, WRITTEN_COLUMNS
 
 
+ALERT_TOPIC = "alerts_topic"
+
+
 def load_lake(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load(spark, folder, "market_windows").select(*WRITTEN_COLUMNS)
 
@@ -42,14 +47,25 @@ def recent_alerts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return serving.recent_alerts(load_lake(spark, folder), n)
 
 
-def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Lake alert rows rendered as keyed JSON messages for the alert topic."""
-    return render.alert_messages(lake_alerts(spark, folder))
+def alert_messages(spark: SparkSession, folder: str, landing_folder: str | None = None) -> DataFrame:
+    """Publish lake alert rows as keyed JSON messages to the alert topic, and read them back."""
+    target = landing_folder or session.work_folder(spark, "topics")
+    topics.publish(render.alert_messages(lake_alerts(spark, folder)), ALERT_TOPIC, folder=target)
+    landed = topics.read_topic(spark, f"{target}/{ALERT_TOPIC}")
+    return landed.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def cache_entries(spark: SparkSession, folder: str, prefix: str = render.CACHE_PREFIX) -> DataFrame:
-    """Latest-value cache entries, one per symbol, with a one-hour expiry."""
-    return render.cache_entries(latest_per_symbol(spark, folder), prefix)
+def cache_entries(
+    spark: SparkSession,
+    folder: str,
+    prefix: str = render.CACHE_PREFIX,
+    client_factory: Callable[[], object] | None = None,
+) -> DataFrame:
+    """Latest-value cache entries, one per symbol, with a one-hour expiry; set in the cache when a client is given."""
+    entries = render.cache_entries(latest_per_symbol(spark, folder), prefix)
+    if client_factory is not None:
+        cache.write_cache(entries, client_factory)
+    return entries
 
 
 def stamp_batch(
@@ -67,8 +83,6 @@ def lake_roundtrip(spark: SparkSession, folder: str, lake_path: str | None = Non
     symbol (then batch_id). Without ``lake_path`` a new folder under the
     checkpoint root is used.
     """
-    from pyspark.sql import functions as F
-
     path = lake_path or session.work_folder(spark, "lake")
     rows = load_lake(spark, folder)
     lake.write_lake(rows.where(F.pmod(F.col("batch_id"), F.lit(2)) == 0), path)

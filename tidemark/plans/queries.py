@@ -43,7 +43,8 @@ def decode_macro(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute bars per symbol with relative volatility."""
-    return bar_ops.trade_bars(decoded_trades(spark, folder))
+    landed = tables.load(spark, folder, "trade_messages")
+    return bar_ops.trade_bars(messages.decode_trade_messages(landed, ("symbol", "price", "quantity"), keep=()))
 
 
 def volatile_minutes(spark: SparkSession, folder: str, threshold: float = bar_ops.VOLATILITY_THRESHOLD) -> DataFrame:

@@ -7,7 +7,6 @@ and the text forms of timestamps are all defined in UTC.
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 
@@ -24,8 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Uses the SparkContext checkpoint directory or ``spark.checkpoint.dir``.
-    Only when neither is set (a local session, as in tests) is a fresh
-    folder created and registered as the checkpoint directory.
+    When neither is set, a local session gets a fresh folder of its own; on a
+    cluster that is an error, because executors don't share the driver's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -48,28 +49,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, count: int | None = None):
     """Run a block with ``spark.sql.shuffle.partitions`` set for new streaming state.
 
     A streaming query fixes its number of state partitions at its first
     batch and keeps it for the life of the checkpoint. Jobs that start a new
-    checkpoint and run to completion (replays, backfills) size it to the
-    cluster's task slots unless ``count`` is given; the previous setting is
-    restored afterwards.
+    checkpoint take ``count`` partitions if it is given, else what the session
+    was set to. Only a session that leaves the setting alone gets one for each
+    task slot. The previous setting is restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(count or spark.sparkContext.defaultParallelism))
+    previous = spark.conf.getAll.get(key)
+    spark.conf.set(key, str(count or previous or spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:

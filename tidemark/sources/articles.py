@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.once import select_once
 from tidemark.functions.times import utc_iso_text
-from tidemark.sources.payloads import is_json_object, sql_json_object, sql_utc_iso_text
+from tidemark.sources.payloads import json_record, sql_json_object, sql_utc_iso_text
 
 RESPONSE_SCHEMA = (
     "struct<status: string, articles: array<struct<"
@@ -34,12 +34,9 @@ DEFAULT_LANGUAGE = "en"
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the parsed response ``_r``."""
-    valid = is_json_object(F.col("body"))
-    parsed = F.when(valid, F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}))
-    with_parsed = select_once(
-        responses, *[F.col(c) for c in responses.columns], parsed.alias("_r"), valid.alias("_valid")
-    )
-    reason = F.when(~F.col("_valid"), F.lit("not_json")).when(
+    parsed = json_record(F.col("body"), RESPONSE_SCHEMA)
+    with_parsed = select_once(responses, *[F.col(c) for c in responses.columns], parsed.alias("_r"))
+    reason = F.when(F.col("_r").isNull(), F.lit("not_json")).when(
         ~F.coalesce(F.col("_r.status") == F.lit("ok"), F.lit(False)), F.lit("status")
     )
     return with_parsed.withColumn("reason", reason)
@@ -91,7 +88,8 @@ def search_articles(
     language: str = DEFAULT_LANGUAGE,
 ) -> DataFrame:
     """Articles matching every keyword group, from allowed publisher ids, in one language."""
-    text = F.concat(F.coalesce(F.col("a.title"), F.lit("")), F.lit(" "), F.coalesce(F.col("a.description"), F.lit("")))
+    # A line break between the fields, so that no term with a space reaches from one into the other.
+    text = F.concat(F.coalesce(F.col("a.title"), F.lit("")), F.lit("\n"), F.coalesce(F.col("a.description"), F.lit("")))
     matched = article_rows.where(
         matches_groups(text, groups)
         & F.col("a.source.id").isin(list(sources))
@@ -125,7 +123,7 @@ def search_articles_sql(
     language: str = DEFAULT_LANGUAGE,
 ) -> str:
     """Reference SQL for an article search with the given parameters."""
-    text = "(coalesce(a ->> '$.title', '') || ' ' || coalesce(a ->> '$.description', ''))"
+    text = "(coalesce(a ->> '$.title', '') || chr(10) || coalesce(a ->> '$.description', ''))"
     conds = []
     for group in groups:
         alts = "|".join(re.escape(t) for t in group)

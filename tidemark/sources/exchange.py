@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import INTEGER_TEXT_PATTERN, NUMERIC_TEXT_PATTERN, integer_text, numeric_text
 from tidemark.functions.once import select_once
 from tidemark.functions.times import utc_iso_text
-from tidemark.sources.payloads import is_json_object, sql_json_object, sql_utc_iso_text
+from tidemark.sources.payloads import json_record, sql_json_object, sql_utc_iso_text
 
 # Symbols the trade feed subscribes to by default.
 DEFAULT_SYMBOLS = ("btcusdt", "ethusdt", "bnbusdt", "solusdt", "adausdt")
@@ -40,7 +40,7 @@ def normalize_symbols(symbols: Sequence[str]) -> list[str]:
 
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the parsed ``data`` map."""
-    parsed = F.from_json(F.col("frame"), "struct<data: map<string, string>>", {"mode": "PERMISSIVE"})
+    parsed = json_record(F.col("frame"), "struct<data: map<string, string>>")
     data = F.col("_data")
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
@@ -51,12 +51,9 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         & integer_text(data.getItem("t"))
         & integer_text(data.getItem("T"))
     )
-    valid = is_json_object(F.col("frame"))
-    with_data = select_once(
-        frames,
-        *[F.col(c) for c in frames.columns],
-        F.when(valid, parsed.getField("data")).alias("_data"),
-        valid.alias("_valid"),
+    with_frame = select_once(frames, *[F.col(c) for c in frames.columns], parsed.alias("_frame"))
+    with_data = with_frame.select(
+        *frames.columns, F.col("_frame.data").alias("_data"), F.col("_frame").isNotNull().alias("_valid")
     )
     reason = (
         F.when(~F.col("_valid"), F.lit("not_json"))
@@ -98,10 +95,10 @@ def rejected_frames(classified: DataFrame) -> DataFrame:
 
 def _sqls():
     def num(expr):
-        return f"coalesce(regexp_full_match({expr}, '{NUMERIC_TEXT_PATTERN[1:-1]}'), false)"
+        return f"coalesce(regexp_full_match({expr}, '{NUMERIC_TEXT_PATTERN[1:-2]}'), false)"
 
     def integer(expr):
-        return f"coalesce(regexp_full_match({expr}, '{INTEGER_TEXT_PATTERN[1:-1]}') AND TRY_CAST({expr} AS BIGINT) IS NOT NULL, false)"
+        return f"coalesce(regexp_full_match({expr}, '{INTEGER_TEXT_PATTERN[1:-2]}') AND TRY_CAST({expr} AS BIGINT) IS NOT NULL, false)"
 
     def field(name):
         return f"(o ->> '$.data.{name}')"

@@ -1,7 +1,7 @@
 """Decoding landed topic messages into typed feed records.
 
 Each message value is UTF-8 JSON decoded against the feed's record schema
-with ``from_json`` in permissive mode: unknown fields are ignored, absent,
+strictly as one JSON object: unknown fields are ignored, absent,
 null or mistyped fields become NULL (a price quoted as text is NULL), and a
 value that is not a JSON object leaves every decoded column NULL. Text
 fields are read as VARIANT and kept only when the JSON value is a string,
@@ -12,12 +12,15 @@ gives NULL. Decoding is a narrow, per-row projection, so it never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tidemark.functions.once import select_once
-from tidemark.functions.times import ISO_INSTANT_PATTERN, iso_instant
+from tidemark.functions.times import ISO_INSTANT_PATTERN, LONG_FRACTION_PATTERN, iso_instant
+from tidemark.sources.payloads import json_record
 from tidemark.sources.schemas import MACRO_SCHEMA, NEWS_SCHEMA, TRADE_SCHEMA
 
 TRADE_COLUMNS = ("partition", "offset", *TRADE_SCHEMA.fieldNames(), "event_ts")
@@ -25,20 +28,32 @@ NEWS_COLUMNS = ("partition", "offset", *NEWS_SCHEMA.fieldNames(), "event_ts")
 MACRO_COLUMNS = ("partition", "offset", *MACRO_SCHEMA.fieldNames(), "event_ts")
 
 
-def _decode(messages: DataFrame, schema: StructType, time_field: str) -> DataFrame:
+def _decode(
+    messages: DataFrame,
+    schema: StructType,
+    time_field: str,
+    fields: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
     """Replace ``key``/``value`` with the decoded fields and ``event_ts``.
 
+    ``fields`` names the record fields to parse and ``keep`` the message
+    columns to carry along; parsing is the main cost, so jobs name what they
+    use. Both default to all.
+
     Other message columns (partition, offset, timestamp, topic) are kept so
     callers can order, deduplicate or archive by them.
     """
+    if fields is not None:
+        schema = StructType([f for f in schema.fields if f.name in {*fields, time_field}])
     wire = StructType(
         [StructField(f.name, VariantType()) if f.dataType == StringType() else f for f in schema.fields]
     )
-    record = F.from_json(F.col("value").cast("string"), wire, {"mode": "PERMISSIVE"})
-    kept = [c for c in messages.columns if c not in ("key", "value")]
+    record = json_record(F.col("value").cast("string"), wire)
+    kept = [c for c in messages.columns if c not in ("key", "value") and (keep is None or c in keep)]
     decoded = select_once(messages, *[F.col(c) for c in kept], record.alias("_record"))
-    fields = [_typed(F.col("_record").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
-    return decoded.select(*kept, *fields).withColumn("event_ts", iso_instant(F.col(time_field)))
+    typed = [_typed(F.col("_record").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    return decoded.select(*kept, *typed).withColumn("event_ts", iso_instant(F.col(time_field)))
 
 
 def _typed(field: Column, data_type) -> Column:
@@ -48,9 +63,11 @@ def _typed(field: Column, data_type) -> Column:
     return field
 
 
-def decode_trade_messages(messages: DataFrame) -> DataFrame:
+def decode_trade_messages(
+    messages: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Trade records with ``event_ts`` from ``event_time``."""
-    return _decode(messages, TRADE_SCHEMA, "event_time")
+    return _decode(messages, TRADE_SCHEMA, "event_time", fields, keep)
 
 
 def decode_news_messages(messages: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ def _sql_bigint(field: str) -> str:
 def sql_iso_instant(expr: str) -> str:
     return (
         f"CASE WHEN regexp_matches({expr}, '{ISO_INSTANT_PATTERN}') "
-        f"THEN TRY_CAST({expr} AS TIMESTAMPTZ) END"
+        f"THEN TRY_CAST(regexp_replace({expr}, '{LONG_FRACTION_PATTERN}', '\\1') AS TIMESTAMPTZ) END"
     )
 
 

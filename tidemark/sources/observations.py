@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import ISO_DATE_PATTERN, iso_date, utc_iso_text
-from tidemark.sources.payloads import is_json_object, sql_json_object, sql_utc_iso_text
+from tidemark.sources.payloads import json_record, sql_json_object, sql_utc_iso_text
 
 RESPONSE_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
 
@@ -22,7 +22,7 @@ DEFAULT_START = "2026-01-01"
 DEFAULT_SOURCE = "FRED"
 
 # A finite decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 MACRO_RECORD_COLUMNS = ("key", "series_id", "series_name", "date", "value", "source", "ingestion_time")
 INDICATOR_COLUMNS = ("series_id", "series_name", "date", "value")
@@ -30,9 +30,8 @@ INDICATOR_COLUMNS = ("series_id", "series_name", "date", "value")
 
 def flatten(responses: DataFrame) -> DataFrame:
     """One row per observation element: series_id as landed, requested_at, date, value_text."""
-    valid = is_json_object(F.col("body"))
-    parsed = F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
-    rows = responses.where(valid).select(
+    parsed = json_record(F.col("body"), RESPONSE_SCHEMA)
+    rows = responses.select(
         "series_id", "requested_at", F.explode(parsed.getField("observations")).alias("o")
     )
     return rows.select(
@@ -116,11 +115,11 @@ FROM (
     listed_sql = f"""
 SELECT trim(f.series_id) AS series_id, requested_at, date, value_text,
   coalesce(n.series_name, trim(f.series_id)) AS series_name,
-  CASE WHEN regexp_full_match(date, '{ISO_DATE_PATTERN[1:-1]}') THEN TRY_CAST(date AS DATE) END AS obs_date
+  CASE WHEN regexp_full_match(date, '{ISO_DATE_PATTERN[1:-2]}') THEN TRY_CAST(date AS DATE) END AS obs_date
 FROM ({flat}) f JOIN series_names n ON trim(f.series_id) = n.series_id
 """
     kept = f"SELECT * FROM ({listed_sql}) l WHERE obs_date >= DATE '{DEFAULT_START}'"
-    value = f"CASE WHEN regexp_full_match(value_text, '{DECIMAL_TEXT_PATTERN[1:-1]}') THEN TRY_CAST(value_text AS DOUBLE) END"
+    value = f"CASE WHEN regexp_full_match(value_text, '{DECIMAL_TEXT_PATTERN[1:-2]}') THEN TRY_CAST(value_text AS DOUBLE) END"
     records = f"""
 SELECT series_id AS key, series_id, series_name, date, {value} AS value, '{DEFAULT_SOURCE}' AS source,
   {sql_utc_iso_text('requested_at')} AS ingestion_time

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, _parse_datatype_string
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (never NULL)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def json_record(text: Column, schema: DataType | str) -> Column:
+    """The text parsed as one JSON object, or NULL when it is anything else.
+
+    The parser stops at the end of the first value, so an object followed by
+    other text would pass. The text is therefore read as the first of two
+    elements of an array: whatever follows it breaks the array or changes its
+    length. A field of the wrong type is NULL and leaves the others alone.
+    """
+    wanted = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(wanted), STRICT)
+    # Inside the lambda the parsed array is a variable, so the text is parsed once.
+    return F.transform(F.array(both), lambda x: F.when(F.size(x) == 2, x[0]))[0]
 
 
 def sql_json_object(expr: str) -> str:

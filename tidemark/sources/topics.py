@@ -18,9 +18,9 @@ from tidemark.sources.schemas import TOPIC_SCHEMA
 
 
 def keyed_json(records: DataFrame, key_column: str = "key") -> DataFrame:
-    """(key, value) messages: value is the record without its key, as one JSON object."""
+    """(key, value) messages: value is the record without its key, as one JSON object; NULL is written as null."""
     fields = [F.col(c) for c in records.columns if c != key_column]
-    return records.select(F.col(key_column).cast("string").alias("key"), F.to_json(F.struct(*fields)).alias("value"))
+    return records.select(F.col(key_column).cast("string").alias("key"), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def kafka_options(
@@ -56,15 +56,26 @@ def publish(messages: DataFrame, topic: str, kafka: Mapping[str, str] | None = N
         return
     if folder is None:
         raise ValueError("give Kafka options or a folder")
+    path = f"{folder.rstrip('/')}/{topic}"
+    first = _next_offset(messages.sparkSession, path)
     landed = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + first).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    landed.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
+    landed.write.mode("append").parquet(path)
+
+
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """An offset above all that a landed topic has, so positions stay unique from one append to the next."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where):
+        return 0
+    last = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:

@@ -6,42 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
 
-# Inputs at least this large are worth spreading over every task slot before decoding.
-SPREAD_MIN_BYTES = 512 * 1024
 
-
-def _bytes_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def load(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the session prepared for UTC.
 
-    With ``spread``, a sizeable table that scans into fewer partitions than
-    the cluster has task slots (one large row group, say) is repartitioned
-    round-robin so the per-row decode runs on every core. Large inputs
-    already split into many partitions and small ones are not worth a
-    shuffle; both are left as read, so this never adds a shuffle at scale.
+    ``partitions`` deals the rows out anew, for a table whose files can't be
+    split (one large row group, say). By default it is read as it lies.
     """
     session.prepare(spark)
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if spread:
-        slots = _spread_to(spark, df, path)
-        if slots:
-            df = df.repartition(slots)
-    return df
-
-
-def _spread_to(spark: SparkSession, df: DataFrame, path: str) -> int | None:
-    """Task slots to spread over, or None when the input splits well, is small, or cannot be inspected."""
-    try:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= slots or _bytes_on_disk(spark, path) < SPREAD_MIN_BYTES:
-            return None
-        return slots
-    except Exception:
-        return None
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return df.repartition(partitions) if partitions else df
