@@ -27,7 +27,11 @@ U = np.uint64
 LENGTH, PART = 200, 40
 STEP = 1 << 19
 #: Anchors are dealt by the first bits of their hash.
-KEY_BITS = 9
+KEY_BITS = 10
+#: Bytes of text, and anchors' surroundings, that are worked on at once.
+SLICE, TOGETHER = 4 << 20, 2000
+#: Strings that are compared at once.
+STRINGS = 1_000_000
 PLACE = U((1 << 20) - 1)
 
 
@@ -42,8 +46,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:count], before[width - 1 : width - 1 + count])
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash of each anchor, and start of the first string and number of strings in a row that it stands for."""
+def anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash of each anchor, start of the first string and number of strings in a row that it stands for.
+
+    The last array tells whether the anchor stands at several places among them.
+    """
     up, down = words.power_tables(STEP + LENGTH)
     for first in range(0, len(data) - LENGTH + 1, STEP):
         piece = data[first : first + STEP + LENGTH - 1]
@@ -58,8 +65,15 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         ends = np.repeat(edges, sizes)
         starts = np.flatnonzero(np.arange(first, first + len(least)) + LENGTH <= ends)
         place = (least[starts] & PLACE).astype(np.int64)
-        new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(place, prepend=-1) != 0))
-        yield hashes[place[new]], starts[new] + first, np.diff(np.append(new, len(starts)))
+        keys = hashes[place]
+        # By hash, not by place: where a text repeats a few words again and again, its anchors are all alike.
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (np.diff(starts) != 1) | (keys[1:] != keys[:-1])
+        moves = np.diff(place, prepend=-1) != 0
+        moves[new] = False
+        new = np.flatnonzero(new)
+        several = np.add.reduceat(moves, new, dtype=np.int64) > 0 if len(new) else moves
+        yield keys[new], starts[new] + first, np.diff(np.append(new, len(starts))), several
 
 
 def anchor_counts(texts: DataFrame) -> DataFrame:
@@ -67,8 +81,8 @@ def anchor_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in words.slices(batch, "text"):
-                found = [keys for keys, _, _ in anchors(*words.text_bytes(piece.column(0)))]
+            for piece in words.slices(batch, "text", SLICE):
+                found = [x for keys, *_, several in anchors(*words.text_bytes(piece.column(0))) for x in (keys, keys[several])]
                 keys = np.sort(np.concatenate([np.zeros(0, U), *found]))
                 edges = np.searchsorted(keys >> U(64 - KEY_BITS), np.arange((1 << KEY_BITS) + 1, dtype=U))
                 filled = np.flatnonzero(np.diff(edges))
@@ -89,12 +103,12 @@ def surroundings(source: DataFrame, repeated: Blocks) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in words.slices(batch, "text"):
+            for piece in words.slices(batch, "text", SLICE):
                 data, bounds = words.text_bytes(piece.column(2))
                 found = list(anchors(data, bounds))
                 if not found:
                     continue
-                keys, starts, counts = (np.concatenate(c) for c in zip(*found))
+                keys, starts, counts, _ = (np.concatenate(c) for c in zip(*found))
                 order = np.argsort(keys)
                 keys, starts, counts = keys[order], starts[order], counts[order]
                 again = np.zeros(len(keys), dtype=bool)
@@ -106,8 +120,8 @@ def surroundings(source: DataFrame, repeated: Blocks) -> DataFrame:
                             at = np.minimum(np.searchsorted(known, keys[low:high]), len(known) - 1)
                             again[low:high] = known[at] == keys[low:high]
                 keys, starts, counts = keys[again], starts[again], counts[again]
-                for at in range(0, len(keys), 20_000):
-                    k, s, n = (x[at : at + 20_000] for x in (keys, starts, counts))
+                for at in range(0, len(keys), TOGETHER):
+                    k, s, n = (x[at : at + TOGETHER] for x in (keys, starts, counts))
                     owner = np.searchsorted(bounds, s, side="right") - 1
                     sizes = n + LENGTH - 1
                     blob = data[words.ranges(s, sizes)]
@@ -127,18 +141,22 @@ def surroundings(source: DataFrame, repeated: Blocks) -> DataFrame:
 
 
 def found_twice(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans covered by strings that occur twice or more in the given pieces: piece, start and end in it."""
-    up, down = words.power_tables(1 << 10)
-    sizes = np.diff(bounds)
-    local = words.ranges(np.zeros(len(sizes), np.int64), sizes)
-    sums = np.concatenate((np.zeros(1, U), np.cumsum(words.EXACT[data] * up[local])))
-    at = words.ranges(bounds[:-1], sizes - LENGTH + 1)
-    hashes = (sums[at + LENGTH] - sums[at]) * down[local[at]]
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    twice = np.zeros(len(at), dtype=bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
-    at = at[twice]
+    """Spans covered by strings that occur twice or more in the given pieces: piece, start and end in it.
+
+    Equal strings have equal hashes, so the strings are compared in turns, by ranges of the hash, and only
+    those of one turn are in memory besides the pieces themselves.
+    """
+    turns = 1 + (len(data) - (len(bounds) - 1) * (LENGTH - 1)) // STRINGS
+    found = [np.zeros(0, dtype=np.int64)]
+    for turn in range(turns):
+        hashes, at = zip(*((h[own], a[own]) for h, a in _strings(data, bounds) for own in [h % U(turns) == U(turn)]))
+        hashes, at = np.concatenate(hashes), np.concatenate(at)
+        order = np.argsort(hashes)
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        twice = np.zeros(len(at), dtype=bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        found.append(at[twice])
+    at = np.sort(np.concatenate(found))
     piece = np.searchsorted(bounds, at, side="right") - 1
     first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(piece, prepend=-1) != 0))
     last = np.append(first[1:], len(at))[: len(first)] - 1
@@ -146,6 +164,18 @@ def found_twice(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return piece[first], at[first] - base, at[last] + LENGTH - base
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash and place of every string of LENGTH bytes within the pieces."""
+    up, down = words.power_tables(1 << int(np.diff(bounds).max(initial=1)).bit_length())
+    for first in range(0, len(bounds) - 1, TOGETHER):
+        own = bounds[first : first + TOGETHER + 1]
+        sizes = np.diff(own)
+        local = words.ranges(np.zeros(len(sizes), np.int64), sizes)
+        sums = np.concatenate((np.zeros(1, U), np.cumsum(words.EXACT[data[own[0] : own[-1]]] * up[local])))
+        at = words.ranges(own[:-1] - own[0], sizes - LENGTH + 1)
+        yield words.mix((sums[at + LENGTH] - sums[at]) * down[local[at]]), at + own[0]
+
+
 def repeated_spans(source: DataFrame) -> DataFrame:
     """One row per text with repeats: key, digest and `spans`, which may overlap."""
     again = staging.written(anchor_counts(source.select("text")), "anchors")
@@ -167,6 +197,20 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     return spans.groupBy("key", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _kept(text: pa.Buffer, spans: list[dict]) -> tuple[int, int, int, bytes]:
+    """Size of a text, bytes and separate spans that go, and the bytes that stay."""
+    merged: list[list[int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    edges = [0, *(x for span in merged for x in span), text.size]
+    view = memoryview(text)
+    kept = b"".join(view[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return text.size, text.size - len(kept), len(merged), kept
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its key, the bytes that stay (`kept`), and how many bytes and spans went."""
     text = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -177,21 +221,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value, spans in zip(batch.column(1), batch.column(2).to_pylist()):
-                data = value.as_buffer().to_pybytes()
-                merged: list[list[int]] = []
-                for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
-                edges = [0, *(x for span in merged for x in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((len(data), len(data) - len(kept), len(merged), kept))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
+            for piece in words.slices(batch, "text", SLICE):
+                rows = [_kept(t.as_buffer(), spans or ()) for t, spans in zip(piece.column(1), piece.column(2).to_pylist())]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([piece.column(0), *columns], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
     out = joined.select("key", "text", "spans").mapInArrow(cut, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("key", key)
