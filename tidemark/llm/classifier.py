@@ -87,17 +87,14 @@ def learn(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS) -> np.ndarr
 def fit(labelled: DataFrame, learners: int = LEARNERS) -> np.ndarray:
     """Weights learned from rows of (text, label), a bounded number of them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            table = pa.Table.from_batches(rows)
-            weights = learn(table["text"].combine_chunks(), table["label"].to_numpy().astype(float))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([table.num_rows]), pa.array([weights.astype(np.float32).tobytes()])], names=["n", "weights"]
-            )
-
-    dealt = labelled.select("text", "label", "place").repartition(learners, "place").select("text", "label")
-    found = dealt.mapInArrow(run, "n long, weights binary").collect()
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        weights = learn(table["text"].combine_chunks(), table["label"].to_numpy().astype(float))
+        return pa.table({"n": [table.num_rows], "weights": [weights.astype(np.float32).tobytes()]})
+
+    # Groups, not partitions: the number of learners, and so the weights, don't depend on the session's settings.
+    dealt = labelled.select("text", "label", "place").groupBy(F.pmod("place", F.lit(learners)))
+    found = dealt.applyInArrow(run, "n long, weights binary").collect()
     if not found:
         return np.zeros(1 << BITS)
     return np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["n"] for r in found])
