@@ -1,11 +1,13 @@
 """Removal of repeated passages: every byte covered by a string of 200 bytes that starts anywhere else too.
 
-1. In every string of 200 bytes, the one of its 40-byte parts with the least hash is its anchor.
+1. In every string of 200 bytes, the one of its 120-byte parts with the least hash is its anchor.
    Equal strings have equal anchors at the same place, and neighbouring strings mostly share one.
 2. Anchors found once are set aside: no string around them can occur twice.
-3. Around each remaining anchor, the bytes of all strings that it stands for go to where the same
-   anchor's other surroundings go, and there each of these strings is compared with all others.
-4. Each text gets the spans of its strings that were found twice, and drops them.
+3. The strings in a row that share an anchor are its surroundings. Where all of them stand together
+   elsewhere too, they are known to be repeated, and one copy speaks for all in the next step.
+4. Around each remaining anchor, the bytes of its surroundings go to where the same anchor's other
+   surroundings go, and there each of these strings is compared with all others.
+5. Each text gets the spans of its strings that were found twice, and drops them.
 
 Defined results: null counts as empty; texts shorter than 200 bytes lose nothing. Repeated rows are
 copies of each other, so all of their long strings go. Strings never reach across texts.
@@ -24,7 +26,7 @@ from tidemark.llm import staging, words
 from tidemark.llm.blocks import Blocks
 
 U = np.uint64
-LENGTH, PART = 200, 40
+LENGTH, PART = 200, 120
 STEP = 1 << 19
 #: Anchors are dealt by the first bits of their hash.
 KEY_BITS = 10
@@ -98,46 +100,118 @@ def anchor_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "part long, keys binary").groupBy("part").applyInArrow(merge, "part long, keys binary")
 
 
-def surroundings(source: DataFrame, repeated: Blocks) -> DataFrame:
-    """One row per repeated anchor of a text: the bytes of the strings it stands for, where they start and how many they are."""
+def _known(hashes: np.ndarray, rows: list[tuple]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, tuple]]:
+    """For each part of a block: the sorted hashes in its range, where they stand in it, and whether they do."""
+    for part, packed, *more in rows:
+        known = np.frombuffer(packed, U)
+        low, high = np.searchsorted(hashes >> U(64 - KEY_BITS), np.array([part, part + 1], dtype=U))
+        if len(known) and high > low:
+            at = np.minimum(np.searchsorted(known, hashes[low:high]), len(known) - 1)
+            yield slice(low, high), at, known[at] == hashes[low:high], tuple(more)
+
+
+def _repeated_anchors(data: np.ndarray, bounds: np.ndarray, repeated: Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and number of strings of the anchors that occur twice or more, by hash."""
+    found = [(k, s, n) for k, s, n, _ in anchors(data, bounds)] or [(np.zeros(0, U), *[np.zeros(0, np.int64)] * 2)]
+    keys, starts, counts = (np.concatenate(c) for c in zip(*found))
+    order = np.argsort(keys)
+    keys, starts, counts = keys[order], starts[order], counts[order]
+    again = np.zeros(len(keys), dtype=bool)
+    for block in repeated:
+        for own, _, same, _ in _known(keys, block):
+            again[own] = same
+    return keys[again], starts[again], counts[again]
+
+
+def _contents(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each anchor's surroundings."""
+    out = np.zeros(len(starts), dtype=U)
+    up, _ = words.power_tables(1 << int(counts.max(initial=1) + LENGTH).bit_length())
+    for at in range(0, len(starts), TOGETHER):
+        s, sizes = starts[at : at + TOGETHER], counts[at : at + TOGETHER] + LENGTH - 1
+        local = words.ranges(np.zeros(len(s), np.int64), sizes)
+        values = words.EXACT[data[np.repeat(s, sizes) + local]] * up[local]
+        out[at : at + TOGETHER] = words.mix(np.add.reduceat(values, np.cumsum(sizes) - sizes))
+    return out
+
+
+def _places(digests: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each place in all texts."""
+    return words.mix(digests.astype(U) + words.mix(starts.astype(U) + U(1)))
+
+
+def content_counts(source: DataFrame, repeated: Blocks) -> DataFrame:
+    """One row per part of the hash range: contents of surroundings found twice or more, each with the place that speaks for it."""
+
+    def fold(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both in order, whether an entry is the first of its hash, and whether it is the second."""
+        order = np.lexsort((places, hashes))
+        hashes, places = hashes[order], places[order]
+        first = np.ones(len(hashes), dtype=bool)
+        first[1:] = hashes[1:] != hashes[:-1]
+        second = ~first
+        second[1:] &= first[:-1]
+        return hashes, places, first, second
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in words.slices(batch, "text", SLICE):
+                data, bounds = words.text_bytes(piece.column(1))
+                _, starts, counts = _repeated_anchors(data, bounds, repeated)
+                owner = np.searchsorted(bounds, starts, side="right") - 1
+                places = _places(piece.column(0).to_numpy()[owner], starts - bounds[owner])
+                hashes, places, first, second = fold(_contents(data, starts, counts), places)
+                hashes, places = hashes[first | second], places[first | second]
+                edges = np.searchsorted(hashes >> U(64 - KEY_BITS), np.arange((1 << KEY_BITS) + 1, dtype=U))
+                filled = np.flatnonzero(np.diff(edges))
+                packed = [pa.array([x[edges[p] : edges[p + 1]].tobytes() for p in filled], pa.binary()) for x in (hashes, places)]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), *packed], names=["part", "contents", "places"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        hashes, places, _, second = fold(*(np.frombuffer(b"".join(table[c].to_pylist()), U) for c in ("contents", "places")))
+        speaks = np.flatnonzero(second) - 1
+        return pa.table({"part": [table["part"][0].as_py()], "contents": [hashes[speaks].tobytes()], "places": [places[speaks].tobytes()]})
+
+    schema = "part long, contents binary, places binary"
+    return source.select("digest", "text").mapInArrow(run, schema).groupBy("part").applyInArrow(merge, schema)
+
+
+def surroundings(source: DataFrame, repeated: Blocks, copied: Blocks) -> DataFrame:
+    """One row per repeated anchor of a text: the span of the strings it stands for, whether all of them
+    are known to be repeated (`whole`), and their bytes where they are to be compared."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in words.slices(batch, "text", SLICE):
                 data, bounds = words.text_bytes(piece.column(2))
-                found = list(anchors(data, bounds))
-                if not found:
-                    continue
-                keys, starts, counts, _ = (np.concatenate(c) for c in zip(*found))
-                order = np.argsort(keys)
-                keys, starts, counts = keys[order], starts[order], counts[order]
-                again = np.zeros(len(keys), dtype=bool)
-                for block in repeated:
-                    for part, packed in block:
-                        known = np.frombuffer(packed, U)
-                        low, high = np.searchsorted(keys >> U(64 - KEY_BITS), np.array([part, part + 1], dtype=U))
-                        if len(known):
-                            at = np.minimum(np.searchsorted(known, keys[low:high]), len(known) - 1)
-                            again[low:high] = known[at] == keys[low:high]
-                keys, starts, counts = keys[again], starts[again], counts[again]
+                keys, starts, counts = _repeated_anchors(data, bounds, repeated)
+                owner = np.searchsorted(bounds, starts, side="right") - 1
+                places = _places(piece.column(1).to_numpy()[owner], starts - bounds[owner])
+                contents = _contents(data, starts, counts)
+                order = np.argsort(contents)
+                whole, sent = np.zeros(len(keys), dtype=bool), np.ones(len(keys), dtype=bool)
+                for block in copied:
+                    for own, at, same, (speaking,) in _known(contents[order], block):
+                        rows = order[own]
+                        whole[rows] = same
+                        sent[rows] = ~same | (np.frombuffer(speaking, U)[at] == places[rows])
                 for at in range(0, len(keys), TOGETHER):
-                    k, s, n = (x[at : at + TOGETHER] for x in (keys, starts, counts))
-                    owner = np.searchsorted(bounds, s, side="right") - 1
+                    k, s, n, w, t, o = (x[at : at + TOGETHER] for x in (keys, starts, counts, whole, sent, owner))
                     sizes = n + LENGTH - 1
-                    blob = data[words.ranges(s, sizes)]
-                    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                    blob = data[words.ranges(s[t], sizes[t])]
+                    offsets = np.concatenate(([0], np.cumsum(np.where(t, sizes, 0)))).astype(np.int32)
                     strings = pa.Array.from_buffers(
                         pa.binary(), len(s), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(blob.tobytes())]
                     )
-                    rows = pa.array(owner)
+                    rows, start = pa.array(o), s - bounds[o]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array((k >> U(64 - KEY_BITS)).astype(np.int64)), piece.column(0).take(rows), piece.column(1).take(rows),
-                         pa.array(s - bounds[owner]), strings],
-                        names=["part", "key", "digest", "start", "bytes"],
+                         pa.array(start), pa.array(start + sizes), pa.array(w), strings],
+                        names=["part", "key", "digest", "start", "end", "whole", "bytes"],
                     )
 
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(run, f"part long, key {kind}, digest long, start long, bytes binary")
+    return source.mapInArrow(run, f"part long, key {kind}, digest long, start long, end long, whole boolean, bytes binary")
 
 
 def found_twice(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,8 +266,12 @@ def repeated_spans(source: DataFrame) -> DataFrame:
             "key": table["key"].take(rows), "digest": table["digest"].take(rows), "start": base + start, "end": base + end
         })
 
-    around = surroundings(source, Blocks(again, ["keys"]))
-    spans = around.groupBy("part").applyInArrow(compare, f"key {kind}, digest long, start long, end long")
+    repeated = Blocks(again, ["keys"])
+    copied = Blocks(staging.written(content_counts(source, repeated), "copied-surroundings"), ["contents", "places"])
+    around = staging.written(surroundings(source, repeated, copied), "surroundings")
+    sent = around.where(F.length("bytes") > 0).select("part", "key", "digest", "start", "bytes")
+    spans = sent.groupBy("part").applyInArrow(compare, f"key {kind}, digest long, start long, end long")
+    spans = spans.union(around.where("whole").select("key", "digest", "start", "end"))
     return spans.groupBy("key", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -214,7 +292,7 @@ def _kept(text: pa.Buffer, spans: list[dict]) -> tuple[int, int, int, bytes]:
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its key, the bytes that stay (`kept`), and how many bytes and spans went."""
     text = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{key}`"), text).alias("digest"), text.alias("text"))
     spans = repeated_spans(source).select(F.col("key").alias("k"), F.col("digest").alias("d"), "spans")
     joined = source.join(spans, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left")
     kind = source.schema["key"].dataType.simpleString()
