@@ -35,6 +35,8 @@ def _norm_value(v, json_columns: bool, is_date: bool = False):
         if isinstance(v, pd.Timestamp):
             return v.date().isoformat()
         return v.isoformat()
+    if isinstance(v, dict):
+        return json.dumps(_norm_json(v), sort_keys=True)
     if isinstance(v, float):
         if math.isnan(v):
             return None

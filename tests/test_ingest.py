@@ -98,3 +98,14 @@ def test_published_trades_decode_back(spark, folder, tmp_path):
     )
     assert decoded.exceptAll(records).count() == 0 and records.exceptAll(decoded).count() == 0
     assert landed.where(F.col("key").isNull()).count() == records.where(F.col("key").isNull()).count()
+
+
+def test_csv_export_keeps_odd_names(spark, tmp_path):
+    from tidemark.sources import observations
+
+    # Names made up for this test.
+    names = ["plain", " outer spaces ", "", None, "two\nlines", 'a "quoted", part', "back\\slash", '\\"']
+    rows = [(f"S{i}", name, None, None if i % 2 else i / 3) for i, name in enumerate(names)]
+    table = spark.createDataFrame(rows, "series_id string, series_name string, date date, value double")
+    observations.write_indicator_csv(table, str(tmp_path / "csv"))
+    assert sorted(map(tuple, observations.read_indicator_csv(spark, str(tmp_path / "csv")).collect())) == rows

@@ -151,3 +151,29 @@ def test_jdbc_append_is_at_least_once(spark, data_root):
     back = jdbc.read_table(spark, url, "twice")
     assert back.count() == 2 * rows.count()
     assert back.exceptAll(rows.unionAll(rows)).count() == 0
+
+
+def test_empty_and_missing_symbols_stay_apart(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources import lake
+
+    row = lake_queries.load_lake(spark, f"{data_root}/sf0.001").limit(1)
+    symbols = ["", None, "~", "~~", "A~", "BTC/USD"]
+    rows = row.withColumn("symbol", F.explode(F.array(*[F.lit(s).cast("string") for s in symbols])))
+    path = str(tmp_path / "lake")
+    for _ in range(2):
+        lake.write_lake(rows, path)
+        assert sorted(repr(r.symbol) for r in lake.read_lake(spark, path).collect()) == sorted(map(repr, symbols))
+    assert [r.symbol for r in lake.read_symbol(spark, path, "").collect()] == [""]
+
+
+def test_relational_reads_are_split(spark, data_root):
+    from tidemark.sources import jdbc
+
+    url = "jdbc:derby:memory:split_reads;create=true"
+    rows = lake_queries.load_lake(spark, f"{data_root}/sf0.001")
+    jdbc.append_table(rows, url, "split")
+    back = jdbc.read_table(spark, url, "split", connections=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0

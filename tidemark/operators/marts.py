@@ -1,8 +1,7 @@
 """Downstream marts over the enriched lake.
 
 Each mart reads the deduplicated lake (one row per symbol and minute) and
-aggregates to one row per (symbol, UTC day), or per (symbol, day, series)
-for prices with macro readings. All are hash or sort aggregates with a
+aggregates to one row per (symbol, UTC day). All are hash or sort aggregates with a
 map-side partial step, so hot symbols combine before the shuffle; the day's
 macro snapshot side is one row per day and is broadcast by its measured size.
 """
@@ -133,11 +132,10 @@ def asset_sentiment(lake: DataFrame) -> DataFrame:
 
 
 def macro_enriched_prices(lake: DataFrame) -> DataFrame:
-    """Per symbol, day and macro series: the day's price summary beside the series reading.
+    """Per symbol and day: the price summary beside the day's macro readings, a map from series to value.
 
     The day's snapshot is taken from the most recently written lake row of
-    that day that has one; days without a snapshot keep one row with NULL
-    series.
+    that day that has one; days without a snapshot have NULL readings.
     """
     rows = _daily(lake, ["macro_snapshot"])
     prices = rows.groupBy("symbol", "day").agg(
@@ -156,12 +154,12 @@ def macro_enriched_prices(lake: DataFrame) -> DataFrame:
             ).alias("macro_snapshot")
         )
     )
+    values = F.from_json(F.col("macro_snapshot"), "map<string,string>")
     readings = snapshot.select(
-        "day",
-        F.explode(F.from_json(F.col("macro_snapshot"), "map<string,string>")).alias("series_id", "value_text"),
-    ).select("day", "series_id", F.col("value_text").try_cast("double").alias("macro_value"))
+        "day", F.transform_values(values, lambda _, text: text.try_cast("double")).alias("macro_readings")
+    )
     return prices.join(readings, "day", "left").select(
-        "day", "symbol", "mean_price", "low_price", "high_price", "volume", "trades", "series_id", "macro_value"
+        "day", "symbol", "mean_price", "low_price", "high_price", "volume", "trades", "macro_readings"
     )
 
 
@@ -219,11 +217,12 @@ SELECT day, arg_max(macro_snapshot, struct_pack(b := batch_id, p := processed_at
 FROM ({daily}) x WHERE macro_snapshot IS NOT NULL GROUP BY day
 """
     readings = f"""
-SELECT day, unnest(json_keys(macro_snapshot)) AS series_id, macro_snapshot FROM ({snap}) s
+SELECT day, map(json_keys(macro_snapshot), list_transform(json_keys(macro_snapshot),
+  lambda k: TRY_CAST(json_extract_string(macro_snapshot, '$."' || k || '"') AS DOUBLE))) AS macro_readings
+FROM ({snap}) s
 """
     macro_prices = f"""
-SELECT p.day, p.symbol, p.mean_price, p.low_price, p.high_price, p.volume, p.trades, r.series_id,
-  TRY_CAST(json_extract_string(r.macro_snapshot, '$."' || r.series_id || '"') AS DOUBLE) AS macro_value
+SELECT p.day, p.symbol, p.mean_price, p.low_price, p.high_price, p.volume, p.trades, r.macro_readings
 FROM ({prices}) p LEFT JOIN ({readings}) r ON p.day = r.day
 """
     return risk, sentiment, macro_prices

@@ -16,6 +16,21 @@ from tidemark.sources.schemas import WRITTEN_COLUMNS, WRITTEN_SCHEMA
 
 LAKE_PARTITIONS = ("symbol", "batch_id")
 
+# A folder name can't tell an empty symbol from a missing one, so an empty symbol
+# is stored as one mark, and a symbol made of marks alone gets one more.
+EMPTY_MARK = "~"
+
+
+def folder_symbol(symbol: F.Column) -> F.Column:
+    """The symbol as it stands in a folder name."""
+    return F.when(symbol.rlike(rf"^{EMPTY_MARK}*\z"), F.concat(symbol, F.lit(EMPTY_MARK))).otherwise(symbol)
+
+
+def _restored(rows: DataFrame) -> DataFrame:
+    symbol = F.col("symbol")
+    original = F.when(symbol.rlike(rf"^{EMPTY_MARK}+\z"), F.substring(symbol, 2, 1 << 30)).otherwise(symbol)
+    return rows.withColumn("symbol", original).select(*WRITTEN_COLUMNS)
+
 
 def write_lake(rows: DataFrame, path: str) -> None:
     """Append stamped rows; a batch id already present is replaced, not duplicated.
@@ -29,6 +44,7 @@ def write_lake(rows: DataFrame, path: str) -> None:
     """
     (
         rows.select(*WRITTEN_COLUMNS)
+        .withColumn("symbol", folder_symbol(F.col("symbol")))
         .repartition(*LAKE_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,9 +55,10 @@ def write_lake(rows: DataFrame, path: str) -> None:
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read the lake with its declared schema (partition values keep their types)."""
-    return spark.read.schema(WRITTEN_SCHEMA).parquet(path).select(*WRITTEN_COLUMNS)
+    return _restored(spark.read.schema(WRITTEN_SCHEMA).parquet(path))
 
 
 def read_symbol(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     """One symbol's rows; the filter prunes the scan to that symbol's folders."""
-    return read_lake(spark, path).where(F.col("symbol") == F.lit(symbol))
+    stored = spark.read.schema(WRITTEN_SCHEMA).parquet(path)
+    return _restored(stored.where(F.col("symbol") == folder_symbol(F.lit(symbol))))

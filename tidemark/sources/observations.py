@@ -27,6 +27,10 @@ DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MACRO_RECORD_COLUMNS = ("key", "series_id", "series_name", "date", "value", "source", "ingestion_time")
 INDICATOR_COLUMNS = ("series_id", "series_name", "date", "value")
 
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for a quoted empty field while reading, as Spark would take an empty text for NULL.
+EMPTY_TEXT = "\u0001"
+
 
 def flatten(responses: DataFrame) -> DataFrame:
     """One row per observation element: series_id as landed, requested_at, date, value_text."""
@@ -91,13 +95,17 @@ def indicator_rows(obs: DataFrame) -> DataFrame:
 
 
 def write_indicator_csv(indicators: DataFrame, path: str) -> None:
-    """One CSV data set with a header row; fields holding commas are quoted."""
-    indicators.select(*INDICATOR_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
+    """One CSV data set with a header row; fields holding commas, quotes or line breaks are quoted."""
+    rows = indicators.select(*INDICATOR_COLUMNS)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_indicator_csv(spark, path: str) -> DataFrame:
+    """Read the export back as it was written: outer spaces, line breaks and empty names included."""
     schema = "series_id string, series_name string, date date, value double"
-    return spark.read.option("header", True).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY_TEXT).schema(schema).csv(path)
+    texts = {c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in ("series_id", "series_name")}
+    return rows.withColumns(texts)
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------
