@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tidemark.operators import enrich, macro, news
+from tidemark.operators import enrich, episodes, feed_quality, macro, news
 from tidemark.plans import queries
 
 
@@ -62,3 +62,14 @@ def test_market_alerts(spark, folder):
     assert_same(
         queries.market_alerts(spark, folder), folder, enrich.MARKET_ALERTS_SQL, json_columns=("macro_snapshot",)
     )
+
+
+def test_alert_episodes(spark, folder):
+    got = queries.alert_episodes(spark, folder)
+    assert_same(got, folder, episodes.ALERT_EPISODES_SQL)
+    total = got.agg({"alert_count": "sum"}).first()[0] or 0
+    assert total == queries.market_alerts(spark, folder).count()
+
+
+def test_feed_quality(spark, folder):
+    assert_same(queries.feed_quality(spark, folder), folder, feed_quality.FEED_QUALITY_SQL)

@@ -177,3 +177,30 @@ def test_relational_reads_are_split(spark, data_root):
     back = jdbc.read_table(spark, url, "split", connections=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
+
+
+def test_lake_compaction(spark, folder, tmp_path):
+    assert_same(lake_queries.lake_compaction(spark, folder, work=str(tmp_path)), folder, LAKE_SQL)
+    before, after = [
+        {r.symbol: r.n_files for r in lake.symbol_files(spark, str(tmp_path / name)).collect()}
+        for name in ("appended", "compacted")
+    ]
+    assert set(before) == set(after) and max(before.values()) > 1
+    assert all(after[s] == 1 for s in before)
+    # Appending batches that the compacted lake holds replaces them, and a second compaction changes no row.
+    rows = lake_queries.load_lake(spark, folder)
+    lake.write_lake(rows.where("batch_id % 3 = 0"), str(tmp_path / "compacted"))
+    assert_same(lake.read_lake(spark, str(tmp_path / "compacted")), folder, LAKE_SQL)
+    lake.compact_lake(spark, str(tmp_path / "compacted"), str(tmp_path / "again"))
+    assert_same(lake.read_lake(spark, str(tmp_path / "again")), folder, LAKE_SQL)
+
+
+def test_large_symbols_keep_several_files(spark, data_root, tmp_path):
+    # Small test partitions would be merged into one task, which writes one file per symbol.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lake_queries.lake_compaction(spark, f"{data_root}/sf0.01", rows_per_file=1, work=str(tmp_path))
+    before = {r.symbol: r for r in lake.symbol_files(spark, str(tmp_path / "appended")).collect()}
+    after = {r.symbol: r for r in lake.symbol_files(spark, str(tmp_path / "compacted")).collect()}
+    assert max(r.n_files for r in after.values()) > 1
+    assert all(after[s].n_files <= before[s].n_files and after[s].n_rows == before[s].n_rows for s in before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -14,7 +14,7 @@ from tidemark import session
 from tidemark.operators import bars as bar_ops
 from tidemark.plans import queries, streams
 from tidemark.sources import cache, jdbc, lake
-from tidemark.streaming import fanout, jobs, late
+from tidemark.streaming import fanout, replay
 
 SLICES = 4
 
@@ -42,35 +42,36 @@ def _by_key(frame, cols):
     return {k: row for k, row in zip(_key(frame, cols), frame.to_dict("records"))}
 
 
-def test_stream_trade_bars_and_late_rows_account_for_batch_bars(spark, small):
-    """Emitted bars plus the rows reported late equal the batch bars, key by key."""
-    work = session.work_folder(spark, "test-bars")
-    rep = streams.TopicReplay(spark, small, ["trade_messages"], work, SLICES)
-    bars_q = streams._file_sink(jobs.trade_bar_stream(rep.stream("trade_messages")), f"{work}/bars", f"{work}/ck1")
-    from tidemark.sources import messages
-
-    decoded = messages.decode_trade_messages(rep.stream("trade_messages")).select("partition", "offset", "symbol", "event_ts")
-    monitor = late.LateRowMonitor("trades", 60_000_000, 120_000_000, f"{work}/late", f"{work}/marks")
-    late_q = decoded.writeStream.foreachBatch(monitor).option("checkpointLocation", f"{work}/ck2").start()
-    try:
-        rep.run([bars_q, late_q])
-    finally:
-        bars_q.stop()
-        late_q.stop()
-    streamed = _pd(spark.read.schema(jobs.trade_bar_stream(rep.stream("trade_messages")).schema).parquet(f"{work}/bars"))
+def test_stream_trade_bars_within_batch(spark, small):
+    streamed = _pd(streams.stream_trade_bars(spark, small, slices=SLICES))
     batch = _by_key(_pd(queries.trade_bars(spark, small)), ["symbol", "window_start"])
-    late_rows = _pd(late.read_late_rows(spark, f"{work}/late"))
-    late_counts = late_rows.groupby(["symbol", "window_start"], dropna=False).size().to_dict()
     keys = _key(streamed, ["symbol", "window_start"])
     assert len(keys) == len(set(keys)), "a bar was emitted twice"
     assert len(keys) > 0.8 * len(batch)
     for rec in streamed.to_dict("records"):
-        k = (rec["symbol"], rec["window_start"])
-        want = batch[k]
-        assert rec["trade_count"] + late_counts.get(k, 0) == want["trade_count"]
+        want = batch[(rec["symbol"], rec["window_start"])]
+        assert rec["trade_count"] <= want["trade_count"]
         if rec["trade_count"] == want["trade_count"]:
             for c in ("avg_price", "min_price", "max_price", "total_quantity", "volatility"):
-                assert _close(rec[c], want[c]), (k, c)
+                assert _close(rec[c], want[c]), c
+
+
+def test_late_rows_are_what_the_enrichment_stream_lost(spark, data_root):
+    """Emitted bars and news plus the messages reported late equal the batch, window by window."""
+    folder = f"{data_root}/sf0.01"
+    emitted, dropped = streams.bars_and_late_rows(spark, folder, slices=SLICES)
+    emitted, dropped = _pd(emitted), _pd(dropped)
+    assert set(dropped["feed"]) == {"trades", "news"}
+    trades = dropped[dropped["feed"] == "trades"].groupby(["symbol", "window_start"], dropna=False).size().to_dict()
+    news = dropped[dropped["feed"] == "news"].groupby("window_start").size().to_dict()
+    batch = _by_key(_pd(queries.market_intelligence(spark, folder)), ["symbol", "window_start"])
+    assert len(emitted) > 0.7 * len(batch)
+    for rec in emitted.to_dict("records"):
+        key = (rec["symbol"], rec["window_start"])
+        assert rec["trade_count"] + trades.get(key, 0) == batch[key]["trade_count"]
+        counted = 0 if pd.isna(rec["news_count"]) else rec["news_count"]
+        wanted = 0 if pd.isna(batch[key]["news_count"]) else batch[key]["news_count"]
+        assert counted + news.get(rec["window_start"].floor("5min"), 0) == wanted
 
 
 def test_stream_news_windows_within_batch(spark, small):
@@ -88,15 +89,18 @@ def test_stream_news_windows_within_batch(spark, small):
     assert exact > 0.8 * len(keys)
 
 
-def test_stream_news_dedup(spark, small):
-    streamed = _pd(streams.stream_news_dedup(spark, small, slices=SLICES))
-    decoded = _pd(queries.decode_news(spark, small))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_stream_news_dedup(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    streamed = _pd(streams.stream_news_dedup(spark, folder, slices=SLICES))
+    decoded = _pd(queries.decode_news(spark, folder))
     rows = {tuple(r) for r in decoded.astype(object).where(decoded.notna(), None).itertuples(index=False)}
     got = [tuple(r) for r in streamed.astype(object).where(streamed.notna(), None).itertuples(index=False)]
     assert all(r in rows for r in got)
-    urls = streamed.loc[streamed["url"].notna() & streamed["event_ts"].notna(), "url"]
-    assert urls.is_unique
-    assert set(urls) == set(decoded.loc[decoded["url"].notna() & decoded["event_ts"].notna(), "url"])
+    assert streamed.loc[streamed["url"].notna(), "url"].is_unique
+    untimed = decoded.loc[decoded["url"].notna() & decoded["event_ts"].isna(), "url"]
+    assert set(untimed) <= set(streamed["url"])
+    assert streamed["url"].isna().sum() == decoded["url"].isna().sum()
 
 
 def test_stream_macro_snapshot(spark, small):
@@ -241,26 +245,17 @@ def test_stream_raw_archive_equals_batch_archive(spark, small):
     assert_same(streams.stream_raw_archive(spark, small, slices=SLICES), small, ingest.RAW_ARCHIVE_SQL)
 
 
-def test_stream_news_windows_and_late_rows_account_for_batch(spark, small):
-    """Emitted news windows plus the news reported late equal the batch windows."""
-    from tidemark.sources import messages
-
-    work = session.work_folder(spark, "test-news-late")
-    rep = streams.TopicReplay(spark, small, ["news_messages"], work, SLICES)
-    windows = jobs.news_window_stream(rep.stream("news_messages"))
-    win_q = streams._file_sink(windows, f"{work}/windows", f"{work}/ck1")
-    decoded = messages.decode_news_messages(rep.stream("news_messages")).select("partition", "offset", "event_ts")
-    monitor = late.LateRowMonitor("news", 5 * 60_000_000, 10 * 60_000_000, f"{work}/late", f"{work}/marks")
-    late_q = decoded.writeStream.foreachBatch(monitor).option("checkpointLocation", f"{work}/ck2").start()
-    try:
-        rep.run([win_q, late_q])
-    finally:
-        win_q.stop()
-        late_q.stop()
-    streamed = _pd(spark.read.schema(windows.schema).parquet(f"{work}/windows"))
-    batch = _by_key(_pd(queries.news_windows(spark, small)), ["window_start"])
-    late_counts = _pd(late.read_late_rows(spark, f"{work}/late")).groupby("window_start").size().to_dict()
-    assert len(streamed) > 0 and streamed["window_start"].is_unique
-    for rec in streamed.to_dict("records"):
-        want = batch[(rec["window_start"],)]
-        assert rec["news_count"] + late_counts.get(rec["window_start"], 0) == want["news_count"]
+def test_alert_topic_names_every_volatile_bar_once(spark, small):
+    published = _pd(streams.stream_volatility_alert_messages(spark, small, slices=SLICES))
+    alerts = _pd(streams.stream_volatility_alerts(spark, small, slices=SLICES))
+    want = {"-".join(filter(None, [r.symbol, f"{r.window_start:%Y-%m-%d %H:%M:%S}"])): r for r in alerts.itertuples()}
+    assert published["key"].is_unique and set(published["key"]) == set(want)
+    for key, value in zip(published["key"], published["value"]):
+        assert _close(json.loads(value)["volatility"], want[key].volatility)
+
+
+def test_slices_follow_the_number_of_messages(spark, small, monkeypatch):
+    table = spark.read.parquet(f"{small}/trade_messages.parquet")
+    assert len(replay.slice_bounds([table])) == replay.LEAST_SLICES - 1
+    monkeypatch.setattr(replay, "SLICE_ROWS", table.count() // 9)
+    assert len(replay.slice_bounds([table])) >= 8

@@ -90,6 +90,23 @@ def lake_roundtrip(spark: SparkSession, folder: str, lake_path: str | None = Non
     return lake.read_lake(spark, path)
 
 
+def lake_compaction(
+    spark: SparkSession, folder: str, appends: int = 4, rows_per_file: int = 2_000_000, work: str | None = None
+) -> DataFrame:
+    """Write the lake in several appends, rewrite it into fewer files per symbol, and read it back.
+
+    The lakes lie in ``appended`` and ``compacted`` under ``work``, by default a
+    new folder under the checkpoint root.
+    """
+    work = work or session.work_folder(spark, "lake")
+    rows = load_lake(spark, folder)
+    share = F.pmod(F.coalesce(F.col("batch_id"), F.lit(0)), F.lit(appends))
+    for index in range(appends):
+        lake.write_lake(rows.where(share == index), f"{work}/appended")
+    lake.compact_lake(spark, f"{work}/appended", f"{work}/compacted", rows_per_file)
+    return lake.read_lake(spark, f"{work}/compacted")
+
+
 def jdbc_roundtrip(
     spark: SparkSession,
     folder: str,

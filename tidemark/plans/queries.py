@@ -135,3 +135,19 @@ def market_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import enrich
 
     return enrich.alerts(market_intelligence(spark, folder))
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive alert minutes of a symbol joined into one incident."""
+    from tidemark.operators import enrich, episodes
+
+    # The alert rule needs no macro data.
+    joined = enrich.join_news(trade_bars(spark, folder), news_windows(spark, folder))
+    return episodes.alert_episodes(enrich.alerts(joined))
+
+
+def feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, malformed, incomplete, untimed and late messages per feed and day."""
+    from tidemark.operators import feed_quality as quality
+
+    return quality.feed_quality(*[tables.load(spark, folder, f"{n}_messages") for n in ("trade", "news", "macro")])

@@ -49,6 +49,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through the Hadoop file system API."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where))
+
+
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, count: int | None = None):
     """Run a block with ``spark.sql.shuffle.partitions`` set for new streaming state.

@@ -5,6 +5,11 @@ partition overwrite: a batch writes only its own (symbol, batch_id) folders,
 so replaying a batch id replaces that batch's files instead of adding a
 second copy, and other batches are untouched. Readers filter on symbol and
 Spark prunes the lake to that symbol's folders.
+
+Micro-batches leave one small file per symbol and batch. :func:`compact_lake`
+copies a lake into a new folder whose files hold many batches of a symbol. New
+batches are appended there as before. A batch appended again hides its compacted
+rows, so it still replaces them.
 """
 
 from __future__ import annotations
@@ -12,10 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import path_exists
 from tidemark.sources.schemas import WRITTEN_COLUMNS, WRITTEN_SCHEMA
 
 LAKE_PARTITIONS = ("symbol", "batch_id")
 
+# Compacted files lie in this folder of the lake, which scans of the lake folder skip.
+COMPACTED = "_compacted"
+
 # A folder name can't tell an empty symbol from a missing one, so an empty symbol
 # is stored as one mark, and a symbol made of marks alone gets one more.
 EMPTY_MARK = "~"
@@ -53,12 +62,59 @@ def write_lake(rows: DataFrame, path: str) -> None:
     )
 
 
+def _stored(spark: SparkSession, path: str, symbol: F.Column | None = None) -> DataFrame:
+    """Rows as they are stored, with the file of each; ``symbol`` picks one symbol's folders."""
+
+    def scan(folder: str) -> DataFrame:
+        rows = spark.read.schema(WRITTEN_SCHEMA).parquet(folder)
+        rows = rows.select(*WRITTEN_COLUMNS, F.col("_metadata.file_path").alias("file"))
+        return rows if symbol is None else rows.where(F.col("symbol") == symbol)
+
+    appended = scan(path)
+    compacted = f"{path.rstrip('/')}/{COMPACTED}"
+    if not path_exists(spark, compacted):
+        return appended
+    again = appended.select(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch")).distinct()
+    same = F.col("symbol").eqNullSafe(F.col("new_symbol")) & F.col("batch_id").eqNullSafe(F.col("new_batch"))
+    return scan(compacted).join(again, same, "left_anti").unionByName(appended)
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read the lake with its declared schema (partition values keep their types)."""
-    return _restored(spark.read.schema(WRITTEN_SCHEMA).parquet(path))
+    return _restored(_stored(spark, path))
 
 
 def read_symbol(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     """One symbol's rows; the filter prunes the scan to that symbol's folders."""
-    stored = spark.read.schema(WRITTEN_SCHEMA).parquet(path)
-    return _restored(stored.where(F.col("symbol") == folder_symbol(F.lit(symbol))))
+    return _restored(_stored(spark, path, folder_symbol(F.lit(symbol))))
+
+
+def symbol_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and files of each symbol, named as in its folder."""
+    return _stored(spark, path).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file").alias("n_files")
+    )
+
+
+def compact_lake(spark: SparkSession, path: str, target: str, rows_per_file: int = 2_000_000) -> None:
+    """Copy a lake into the new folder ``target`` with fewer files per symbol.
+
+    A symbol gets one file for each ``rows_per_file`` rows, and never more files
+    than it had. Its days are dealt over them, so a busy symbol is written by
+    several tasks. The old lake is only read: an interrupted run loses nothing,
+    and readers change to ``target`` once it is complete.
+    """
+    wanted = F.greatest(F.lit(1), F.least(F.col("n_files"), F.floor(F.col("n_rows") / rows_per_file)))
+    sizes = symbol_files(spark, path).select(F.col("symbol").alias("sized"), wanted.alias("parts"))
+    day = F.xxhash64(F.to_date("window_start"))
+    (
+        _stored(spark, path)
+        .join(sizes, F.col("symbol").eqNullSafe(F.col("sized")))
+        .withColumn("part", F.pmod(day, F.col("parts")))
+        .repartition("symbol", "part")
+        .sortWithinPartitions("symbol", "window_start")
+        .select(*WRITTEN_COLUMNS)
+        .write.mode("errorifexists")
+        .partitionBy("symbol")
+        .parquet(f"{target.rstrip('/')}/{COMPACTED}")
+    )

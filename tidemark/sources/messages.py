@@ -34,12 +34,14 @@ def _decode(
     time_field: str,
     fields: Sequence[str] | None = None,
     keep: Sequence[str] | None = None,
+    object_flag: str | None = None,
 ) -> DataFrame:
     """Replace ``key``/``value`` with the decoded fields and ``event_ts``.
 
     ``fields`` names the record fields to parse and ``keep`` the message
     columns to carry along; parsing is the main cost, so jobs name what they
-    use. Both default to all.
+    use. Both default to all. ``object_flag`` names an extra column that tells
+    whether the value is a JSON object.
 
     Other message columns (partition, offset, timestamp, topic) are kept so
     callers can order, deduplicate or archive by them.
@@ -53,7 +55,8 @@ def _decode(
     kept = [c for c in messages.columns if c not in ("key", "value") and (keep is None or c in keep)]
     decoded = select_once(messages, *[F.col(c) for c in kept], record.alias("_record"))
     typed = [_typed(F.col("_record").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
-    return decoded.select(*kept, *typed).withColumn("event_ts", iso_instant(F.col(time_field)))
+    flag = [F.col("_record").isNotNull().alias(object_flag)] if object_flag else []
+    return decoded.select(*kept, *flag, *typed).withColumn("event_ts", iso_instant(F.col(time_field)))
 
 
 def _typed(field: Column, data_type) -> Column:
@@ -64,24 +67,37 @@ def _typed(field: Column, data_type) -> Column:
 
 
 def decode_trade_messages(
-    messages: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] | None = None
+    messages: DataFrame,
+    fields: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
+    object_flag: str | None = None,
 ) -> DataFrame:
     """Trade records with ``event_ts`` from ``event_time``."""
-    return _decode(messages, TRADE_SCHEMA, "event_time", fields, keep)
+    return _decode(messages, TRADE_SCHEMA, "event_time", fields, keep, object_flag)
 
 
-def decode_news_messages(messages: DataFrame) -> DataFrame:
+def decode_news_messages(
+    messages: DataFrame,
+    fields: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
+    object_flag: str | None = None,
+) -> DataFrame:
     """Article records with ``event_ts`` from ``published_at``."""
-    return _decode(messages, NEWS_SCHEMA, "published_at")
+    return _decode(messages, NEWS_SCHEMA, "published_at", fields, keep, object_flag)
 
 
-def decode_macro_messages(messages: DataFrame) -> DataFrame:
+def decode_macro_messages(
+    messages: DataFrame,
+    fields: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
+    object_flag: str | None = None,
+) -> DataFrame:
     """Observation records with ``event_ts`` from ``ingestion_time``.
 
     Macro event time is the ingestion time, not the observation date: a
     daily snapshot holds what was received that day.
     """
-    return _decode(messages, MACRO_SCHEMA, "ingestion_time")
+    return _decode(messages, MACRO_SCHEMA, "ingestion_time", fields, keep, object_flag)
 
 
 # --- Reference SQL (DuckDB) over the landed tables -------------------------
@@ -115,7 +131,8 @@ def sql_iso_instant(expr: str) -> str:
     )
 
 
-def _sql_objects(table: str) -> str:
+def sql_objects(table: str) -> str:
+    """Reference SQL: the messages, with the text of those that are JSON objects as ``o``."""
     return (
         f"SELECT m.*, CASE WHEN m.value IS NOT NULL AND json_valid(decode(m.value)) "
         f"AND json_type(decode(m.value)) = 'OBJECT' THEN decode(m.value) END AS o FROM {table} m"
@@ -129,7 +146,7 @@ SELECT partition, "offset",
   {_sql_bigint('trade_id')}, {_sql_string('event_time')}, {_sql_string('ingestion_time')},
   {_sql_string('source')},
   "timestamp"
-FROM ({_sql_objects('trade_messages')}) x
+FROM ({sql_objects('trade_messages')}) x
 """
 
 DECODE_TRADES_SQL = f"""
@@ -142,7 +159,7 @@ DECODED_NEWS_SQL = f"""
 SELECT partition, "offset", "timestamp",
   {_sql_string('title')}, {_sql_string('description')}, {_sql_string('url')},
   {_sql_string('source')}, {_sql_string('published_at')}, {_sql_string('ingestion_time')}
-FROM ({_sql_objects('news_messages')}) x
+FROM ({sql_objects('news_messages')}) x
 """
 
 DECODE_NEWS_SQL = f"""
@@ -155,7 +172,7 @@ DECODED_MACRO_SQL = f"""
 SELECT partition, "offset", "timestamp",
   {_sql_string('series_id')}, {_sql_string('series_name')}, {_sql_string('date')},
   {_sql_double('value')}, {_sql_string('source')}, {_sql_string('ingestion_time')}
-FROM ({_sql_objects('macro_messages')}) x
+FROM ({sql_objects('macro_messages')}) x
 """
 
 DECODE_MACRO_SQL = f"""

@@ -71,8 +71,7 @@ def publish(messages: DataFrame, topic: str, kafka: Mapping[str, str] | None = N
 
 def _next_offset(spark: SparkSession, path: str) -> int:
     """An offset above all that a landed topic has, so positions stay unique from one append to the next."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where):
+    if not session.path_exists(spark, path):
         return 0
     last = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
     return 0 if last is None else last + 1

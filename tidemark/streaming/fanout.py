@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import enrich, macro, serving
+from tidemark.session import path_exists
 from tidemark.sources import jdbc, lake, render, topics
 from tidemark.sources.schemas import ENRICHED_COLUMNS
 
@@ -27,13 +28,6 @@ MACRO_LANDED_SCHEMA = (
 )
 
 
-def path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def snapshots_for(batch: DataFrame, macro_path: str | None) -> DataFrame | None:
     """Snapshots of the UTC days the batch's bars fall in, from the landed macro table.
 

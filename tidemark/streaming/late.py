@@ -1,101 +1,54 @@
-"""Reporting the messages a windowed stream drops as late.
+"""Reporting the messages that a windowed stream dropped as late.
 
-A windowed aggregation in append mode drops a row whose window had already
-closed when its micro-batch ran: window end at or before the watermark, the
-greatest event time of earlier micro-batches minus the delay. This monitor
-applies that rule to a feed in its own stateless query and writes the
-dropped rows, so late input is visible instead of silently lost. The running
-greatest event time is kept as a small table per batch id, so a restarted or
-replayed batch sees the same watermark.
+A windowed aggregation drops a row whose window had already closed when its
+micro-batch ran. Spark reports the watermark of every micro-batch in the
+query's progress, so the report takes it from there: which batch read a stretch
+of a topic, and which watermark was in force then.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import floor_to, plus_micros
 
-LATE_COLUMNS = (
-    "feed", "partition", "offset", "symbol", "event_ts", "window_start", "window_end", "watermark", "batch_id"
-)
-LATE_SCHEMA = (
-    "feed string, partition int, offset bigint, symbol string, event_ts timestamp, window_start timestamp, "
-    "window_end timestamp, watermark timestamp, batch_id bigint"
-)
+LATE_COLUMNS = ("feed", "partition", "offset", "symbol", "event_ts", "window_start", "window_end", "watermark")
 
 
-class LateRowMonitor:
-    """``foreachBatch`` function flagging rows behind the watermark of their feed.
+def watermark_when_read(query: StreamingQuery, source: str) -> str | None:
+    """The watermark (ISO text) that judged the rows last read from ``source``.
 
-    The input needs ``partition``, ``offset`` and ``event_ts``; a ``symbol``
-    column, when present, is carried to the report (trades are windowed per
-    symbol, news market-wide).
+    Rows are late against the watermark of the batch before the one that read
+    them. NULL when no batch read any, or none had run before.
     """
+    progress = query.recentProgress
+    reading = [p.batchId for p in progress if any(source in s.description and s.numInputRows > 0 for s in p.sources)]
+    marks = [p.eventTime.get("watermark") for p in progress if reading and p.batchId == max(reading) - 1]
+    return marks[-1] if marks else None
 
-    def __init__(self, feed: str, window_micros: int, delay_micros: int, out_path: str, marks_path: str):
-        self.feed = feed
-        self.window_micros = window_micros
-        self.delay_micros = delay_micros
-        self.out_path = out_path
-        self.marks_path = marks_path
-
-    def _watermark_micros(self, spark, batch_id: int):
-        from tidemark.streaming.fanout import path_exists
-
-        if not path_exists(spark, self.marks_path):
-            return None
-        marks = spark.read.schema("batch_id bigint, max_event_us bigint").parquet(self.marks_path)
-        row = marks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_us").alias("m")).first()
-        if row is None or row["m"] is None:
-            return None
-        return int(row["m"]) - self.delay_micros
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        timed = batch.where(F.col("event_ts").isNotNull())
-        timed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            wm = self._watermark_micros(spark, batch_id)
-            if wm is not None:
-                window_start = floor_to(F.col("event_ts"), self.window_micros)
-                window_end = plus_micros(window_start, self.window_micros)
-                symbol = F.col("symbol") if "symbol" in timed.columns else F.lit(None).cast("string")
-                late = timed.where(F.unix_micros(window_end) <= F.lit(wm)).select(
-                    F.lit(self.feed).alias("feed"),
-                    "partition",
-                    "offset",
-                    symbol.alias("symbol"),
-                    "event_ts",
-                    window_start.alias("window_start"),
-                    window_end.alias("window_end"),
-                    F.timestamp_micros(F.lit(wm)).alias("watermark"),
-                    F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
-                )
-                (
-                    late.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("feed", "batch_id")
-                    .parquet(self.out_path)
-                )
-            mark = timed.agg(F.max(F.unix_micros(F.col("event_ts"))).alias("max_event_us")).withColumn(
-                "batch_id", F.lit(int(batch_id)).cast("bigint")
-            )
-            if mark.first()["max_event_us"] is not None:
-                (
-                    mark.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(self.marks_path)
-                )
-        finally:
-            timed.unpersist()
+def late_rows(
+    decoded: DataFrame, feed: str, window_micros: int, stretch: Column, watermarks: Sequence[str | None]
+) -> DataFrame:
+    """The rows whose window had closed by the watermark in force when they were read.
 
-
-def read_late_rows(spark, path: str) -> DataFrame:
-    from tidemark.streaming.fanout import path_exists
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LATE_SCHEMA)
-    return spark.read.schema(LATE_SCHEMA).parquet(path).select(*LATE_COLUMNS)
+    ``stretch`` tells which of ``watermarks`` applies to a row, counted from 0.
+    """
+    in_force = F.get(F.array(*[F.lit(w).cast("timestamp") for w in watermarks]), stretch)
+    window_start = floor_to(F.col("event_ts"), window_micros)
+    symbol = F.col("symbol") if "symbol" in decoded.columns else F.lit(None).cast("string")
+    judged = decoded.select(
+        F.lit(feed).alias("feed"),
+        "partition",
+        "offset",
+        symbol.alias("symbol"),
+        "event_ts",
+        window_start.alias("window_start"),
+        plus_micros(window_start, window_micros).alias("window_end"),
+        in_force.alias("watermark"),
+    )
+    return judged.where(F.col("window_end") <= F.col("watermark")).select(*LATE_COLUMNS)
