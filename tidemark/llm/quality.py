@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 from tidemark.llm import words
 
 U = np.uint64
-#: Texts up to so many bytes, and the lowest and highest ratio allowed for them.
-WHOLE_BANDS = ((512, 1.05, 3.0), (2048, 1.15, 4.0), (8192, 1.3, 5.0), (65536, 1.4, 6.0), (1 << 62, 1.4, 8.0))
+#: Texts up to so many bytes, and the lowest and highest ratio allowed for them. The lowest is just under what
+#: prose reaches at the short end of each step. Words of random letters and digits stay below it at every length,
+#: those of random small letters only above some 3 kB: shorter ones compress as well as some prose.
+WHOLE_BANDS = (
+    (384, 1.18, 3.0), (512, 1.25, 3.0), (768, 1.31, 4.0), (1024, 1.4, 4.0), (1536, 1.44, 4.0), (2048, 1.52, 4.0),
+    (3072, 1.64, 5.0), (4096, 1.71, 5.0), (8192, 1.82, 5.0), (65536, 1.9, 6.0), (1 << 62, 1.9, 8.0),
+)
 CHUNK_BYTES = 4096
 #: The same for a full chunk, and the share of chunks that may lie outside.
-CHUNK_BAND = (1.2, 5.0)
+CHUNK_BAND = (1.8, 5.0)
 CHUNK_SHARE = 0.3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
