@@ -23,12 +23,22 @@ from pyspark.sql import functions as F
 from tidemark.llm import words
 from tidemark.llm.automaton import Automaton
 
+#: What may stand between the lines of a key: blanks, quotes, comment signs, and line breaks written as escapes.
+_GAP = r"(?:\\[nrt]|[\W_]){0,64}+"
+#: A private key from its first line to the matching last one. If that is missing, the key ends with its base64:
+#: long runs of it, and shorter ones that fill a line.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+    r"(?:(?:[^-]++|-(?!----BEGIN |----END \1-----))*+-----END \1-----"
+    rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+|[A-Za-z0-9+/=]{{16,}}+)"
+    r"""|[\x20\t"'+,;]*(?:\r?\n|(?:\\r)?\\n)[\x20\t"'+>|#*]*[A-Za-z0-9+/=]++(?=[\x20\t"'+,;]*(?:[\r\n\\]|\Z)))*+)"""
+)
 #: Kind, pattern, group that holds the secret itself, and its least length.
 RULES = (
     ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
     ("hosting", r"gh[oprsu]_[A-Za-z0-9]{36}", 0, 40),
     ("chat", r"xox[abprs]-[A-Za-z0-9][A-Za-z0-9-]{9,}", 0, 15),
     ("signed", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 24),
