@@ -70,9 +70,15 @@ class Encoder:
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         # A line break before each piece keeps it apart from the one before; it is a token of its own
         # unless blanks follow, so pieces that begin with a blank go without.
+        # Pieces of blanks alone, at the end of a text, would run into the blanks of the next: each is encoded by itself.
         blank = words.BLANK[data[starts[first]]]
+        bare = words.BLANK[data[ends[first] - 1]]
         ids, sizes = [], np.zeros(len(first), dtype=np.int64)
-        for members, lead in ((np.flatnonzero(blank), 0), (np.flatnonzero(~blank), 1)):
+        for k in np.flatnonzero(bare).tolist():
+            found = self.whole(data[starts[first[k]] : ends[first[k]]].tobytes().decode())
+            sizes[k] = len(found)
+            ids.append(([k], found))
+        for members, lead in ((np.flatnonzero(blank & ~bare), 0), (np.flatnonzero(~blank), 1)):
             if not len(members):
                 continue
             spans = np.column_stack((starts[first[members]], ends[first[members]]))
