@@ -34,7 +34,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents with their places in training sequences."""
+    """Pieces of the documents: their token ids and their places in training sequences."""
     return packing.packed(packing.pieces(docs))
 
 

@@ -34,7 +34,7 @@ PARTS = 64
 
 
 def pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None, size: int = SEQUENCE) -> DataFrame:
-    """One row per piece: key, start, length, crc32 of its ids, and tokens of the whole document."""
+    """One row per piece: key, start, length, token ids, and tokens of the whole document."""
     path = vocabulary or tokens.vocabulary_file()
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
 
@@ -43,23 +43,25 @@ def pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary:
         for batch in batches:
             for part in words.slices(batch, "text"):
                 ids, bounds = encoder.encode(part.column(1))
-                ids = np.insert(ids, bounds[1:], END_TOKEN).astype("<u4")
+                ids = np.insert(ids, bounds[1:], END_TOKEN).astype(np.int32)
                 bounds = bounds + np.arange(len(bounds))
-                row, start, length, crc = [], [], [], []
+                row, start, length = [], [], []
                 for i, (first, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     for at in range(first, end, size):
                         row.append(i)
                         start.append(at - first)
                         length.append(min(size, end - at))
-                        crc.append(zlib.crc32(ids[at : min(at + size, end)]))
                 row = np.array(row)
+                # The pieces follow each other without gaps.
+                cuts = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+                start, length, total = (pa.array(c, pa.int64()) for c in (start, length, np.diff(bounds)[row]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), *(pa.array(c, pa.int64()) for c in (start, length, crc, np.diff(bounds)[row]))],
-                    names=["key", "start", "length", "ids_crc32", "doc_tokens"],
+                    [part.column(0).take(pa.array(row)), start, length, pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids)), total],
+                    names=["key", "start", "length", "ids", "doc_tokens"],
                 )
 
     kind = source.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = f"key {kind}, start long, length long, ids array<int>, doc_tokens long"
     return source.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
@@ -162,13 +164,19 @@ def plan(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, in
 
 
 def packed(cut: DataFrame, key: str = "doc_id", size: int = SEQUENCE, step: int = STEP) -> DataFrame:
-    """Add `sequence_id` and `offset` to the rows of `pieces`."""
+    """Add `sequence_id` and `offset` to the rows of `pieces`.
+
+    A sequence is the `ids` of its pieces in the order of their offsets.
+    """
     spark = cut.sparkSession
-    cut = staging.written(
-        cut.withColumn("units", F.ceil(F.col("length") / step).cast("int")).withColumn(
-            "part", F.pmod(F.xxhash64(key, "start", "ids_crc32"), F.lit(PARTS)).cast("int")
-        ),
-        "pieces",
+    whole = staging.written(
+        cut.withColumn("piece", F.monotonically_increasing_id()).withColumn("mark", F.xxhash64(key, "start", "ids")), "pieces"
+    )
+    # Places are worked out without the ids, so those are moved only once.
+    cut = whole.select(
+        key, "start", "length", "piece", "mark",
+        F.ceil(F.col("length") / step).cast("int").alias("units"),
+        F.pmod("mark", F.lit(PARTS)).cast("int").alias("part"),
     )
     # At most size / step * PARTS rows, whatever the input.
     counts = cut.groupBy("units", "part").count()
@@ -178,7 +186,7 @@ def packed(cut: DataFrame, key: str = "doc_id", size: int = SEQUENCE, step: int
     slots = spark.createDataFrame(
         plan(total, size // step), "slot_units int, first_rank long, end_rank long, first_sequence long, per long"
     )
-    order = Window.partitionBy("units", "part").orderBy(key, "start", "ids_crc32")
+    order = Window.partitionBy("units", "part").orderBy(key, "start", "mark")
     rank = cut.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(offsets), ["units", "part"])
     placed = rank.withColumn("place", F.col("place") + F.col("earlier")).join(
         F.broadcast(slots),
@@ -189,11 +197,26 @@ def packed(cut: DataFrame, key: str = "doc_id", size: int = SEQUENCE, step: int
     )
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "place")
     earlier = F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(
-        key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.coalesce(earlier, F.lit(0)).alias("offset")
-    )
+    places = placed.select("piece", "sequence_id", F.coalesce(earlier, F.lit(0)).alias("offset"))
+    return whole.join(places, "piece").select(key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+
+
+def with_digests(pieces: DataFrame) -> DataFrame:
+    """The rows with `ids_crc32`, the crc32 of the ids as little-endian 32-bit numbers, in place of `ids`."""
+    at = pieces.columns.index("ids")
+    fields = [("ids_crc32", "long") if name == "ids" else (name, kind) for name, kind in pieces.dtypes]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column(at)
+            ids, cuts = listed.values.to_numpy().astype("<u4"), listed.offsets.to_pylist()
+            digests = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+            columns = [digests if i == at else column for i, column in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=[name for name, _ in fields])
+
+    return pieces.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in fields))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document into sequences of at most 2048 tokens."""
-    return packed(pieces(spark.read.parquet(f"{folder}/documents.parquet")))
+    """Pack every document into sequences of at most 2048 tokens; the ids of each piece are given as a digest."""
+    return with_digests(packed(pieces(spark.read.parquet(f"{folder}/documents.parquet"))))
