@@ -9,7 +9,7 @@ equal those of encoding each whole text in one go.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from functools import lru_cache
 
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
 from tidemark.llm import words
 
@@ -26,28 +27,50 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WIDE_BLANKS = "[\u0085   -     　]"
 
 
+#: Bytes that a vocabulary file writes as themselves; the others are written as the letters from U+0100 on.
+SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+
 def vocabulary_file() -> str:
-    """The rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 class Encoder:
     """Encodes Arrow arrays of texts; `sizes` has the bytes of each token."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        #: Texts that hold one of these are encoded whole, for they are tokens of their own.
+        self.added = [token["content"] for token in vocabulary["added_tokens"]]
+        letters = {chr(b): b for b in SHOWN}
+        letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(SHOWN)))}
+        ranks = {
+            bytes(map(letters.__getitem__, token)): rank
+            for token, rank in vocabulary["model"]["vocab"].items()
+            if token not in self.added
+        }
+        self.library = Tokenizer.from_file(path)
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks |= {token["content"].encode(): token["id"] for token in vocabulary["added_tokens"]}
         self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
 
     def whole(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def _merged(self, text: str) -> np.ndarray:
+        """As `whole`, for texts without added tokens, and several times as fast."""
         return np.array(self.encoding.encode_ordinary(text), dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts in them (one more at the end)."""
-        wide = pc.fill_null(pc.match_substring_regex(texts, WIDE_BLANKS), False)
+        wide = pc.match_substring_regex(texts, WIDE_BLANKS)
+        for token in self.added:
+            wide = pc.or_(wide, pc.match_substring(texts, token))
+        wide = pc.fill_null(wide, False)
         apart = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         plain = pc.if_else(wide, "", texts) if len(apart) else texts
         ids, bounds = self._by_piece(*words.text_bytes(plain))
@@ -75,7 +98,7 @@ class Encoder:
         bare = words.BLANK[data[ends[first] - 1]]
         ids, sizes = [], np.zeros(len(first), dtype=np.int64)
         for k in np.flatnonzero(bare).tolist():
-            found = self.whole(data[starts[first[k]] : ends[first[k]]].tobytes().decode())
+            found = self._merged(data[starts[first[k]] : ends[first[k]]].tobytes().decode())
             sizes[k] = len(found)
             ids.append(([k], found))
         for members, lead in ((np.flatnonzero(blank & ~bare), 0), (np.flatnonzero(~blank), 1)):
@@ -83,7 +106,7 @@ class Encoder:
                 continue
             spans = np.column_stack((starts[first[members]], ends[first[members]]))
             text = _joined(data, spans, lead)
-            found = self.whole(text.tobytes().decode())
+            found = self._merged(text.tobytes().decode())
             places = np.concatenate(([0], np.cumsum(self.sizes[found])))
             edges = np.searchsorted(places, np.concatenate(([0], np.cumsum(spans[:, 1] - spans[:, 0] + lead))))
             sizes[members] = np.diff(edges) - lead

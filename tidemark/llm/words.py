@@ -71,11 +71,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; no word crosses a text boundary."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, blanks: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; no word crosses a text boundary. `blanks` marks the bytes between words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    blank = BLANK[data]
+    blank = blanks[data]
     first, last = ~blank, ~blank
     first[1:] &= blank[:-1]
     last[:-1] &= blank[1:]
