@@ -41,6 +41,8 @@ TOP = 2000
 BITS_EACH, MOST_BITS = 16, 30
 #: Words of text for each part that stripes are merged in.
 PART_WORDS = 1_000_000
+#: Shares that the phrases of a language are ranked in before they are ranked together.
+SHARES = 64
 #: Bytes of text that a task counts at once.
 SLICE = 12 << 20
 
@@ -284,7 +286,11 @@ def top_phrases(
     source = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"))
     counted = staging.written(word_counts(source), "word-counts")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    found = scored(frequent_phrases(source, counted, least)).withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top)
+    found = scored(frequent_phrases(source, counted, least))
+    # Ranked in shares first, so that few phrases of a large language meet in one task.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("words"), F.lit(SHARES))).orderBy(F.desc("score"), F.desc("a"))
+    for ranked in (share, best):
+        found = found.withColumn("rank", F.rank().over(ranked)).where(F.col("rank") <= top)
     spelled = (
         found.select("*", F.posexplode("words").alias("at", "w"))
         .join(counted.select("lang", "w", "word"), ["lang", "w"])
