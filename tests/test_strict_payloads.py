@@ -12,12 +12,12 @@ from tidemark.functions.times import iso_instant
 from tidemark.sources import articles, exchange, messages, observations, topics
 
 # Deliberately corrupted text made up for the test: what follows, surrounds or replaces an object.
-NOT_ONE_OBJECT = ["{} junk", "{},{}", "{}]", "{}],[{}", "{'a': 1}", "", "null", "1", "[{}]", "{", None]
+NOT_ONE_OBJECT = ["{},{}] junk", '{},{"_hash_of_text":1}] junk', "{}] junk", "{} junk", "{},{}", "{}]", "{}],[{}", "{'a': 1}", "", "null", "1", "[{}]", "{", None]
 
 
 def test_trade_messages(spark):
     good = '{"symbol":"X","price":1.5,"quantity":2,"event_time":"2031-03-04T00:00:00.1234567891Z"}'
-    values = [good, f" {good}\n", good + " junk", good + good, good.replace('"', "'"), *NOT_ONE_OBJECT]
+    values = [good, f" {good}\n", good + " junk", good + ",{}] junk", good + ',{"_hash_of_text":5}]', good + good, good.replace('"', "'"), *NOT_ONE_OBJECT]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     rows = messages.decode_trade_messages(df).orderBy("offset").collect()
     assert [r["symbol"] for r in rows] == ["X", "X"] + [None] * (len(values) - 2)
@@ -36,7 +36,7 @@ def test_frames_and_responses(spark):
     bodies = df.withColumnRenamed("frame", "body")
     assert {r["reason"] for r in articles.classify_responses(bodies).collect()} == {"not_json"}
     body = '{"observations": [{"date": "2031-01-01", "value": "1"}]}'
-    series = spark.createDataFrame([("A", body), ("B", body + " x")], "series_id string, body string")
+    series = spark.createDataFrame([("A", body), ("B", body + " x"), ("C", body + ",{}] x")], "series_id string, body string")
     flat = observations.flatten(series.withColumn("requested_at", F.current_timestamp()))
     assert [r["series_id"] for r in flat.collect()] == ["A"]
 

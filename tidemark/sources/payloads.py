@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, _parse_datatype_string
-
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, _parse_datatype_string
 
 STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+MARK = "_hash_of_text"
 
 
 def json_record(text: Column, schema: DataType | str) -> Column:
@@ -15,13 +15,17 @@ def json_record(text: Column, schema: DataType | str) -> Column:
 
     The parser stops at the end of the first value, so an object followed by
     other text would pass. The text is therefore read as the first of two
-    elements of an array: whatever follows it breaks the array or changes its
-    length. A field of the wrong type is NULL and leaves the others alone.
+    elements of an array, and the second holds a hash of the text. Whatever
+    follows the object breaks the array, changes its length, or closes it
+    before the hash is read. A field of the wrong type is NULL and leaves the
+    others alone. The result has one more field, which belongs to this check.
     """
     wanted = _parse_datatype_string(schema) if isinstance(schema, str) else schema
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(wanted), STRICT)
+    mark = F.xxhash64(text)
+    checked = StructType([*wanted.fields, StructField(MARK, LongType())])
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":'), mark.cast("string"), F.lit("}]")), ArrayType(checked), STRICT)
     # Inside the lambda the parsed array is a variable, so the text is parsed once.
-    return F.transform(F.array(both), lambda x: F.when(F.size(x) == 2, x[0]))[0]
+    return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (x[1][MARK] == mark), x[0]))[0]
 
 
 def sql_json_object(expr: str) -> str:
