@@ -204,3 +204,35 @@ def test_large_symbols_keep_several_files(spark, data_root, tmp_path):
     assert max(r.n_files for r in after.values()) > 1
     assert all(after[s].n_files <= before[s].n_files and after[s].n_rows == before[s].n_rows for s in before)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _minute(symbol, minute, batch_id, price):
+    start = dt.datetime(2031, 3, 4, 0, minute, tzinfo=dt.timezone.utc)
+    given = {"symbol": symbol, "window_start": start, "window_end": start + dt.timedelta(minutes=1), "avg_price": price}
+    return {**dict.fromkeys(WRITTEN_COLUMNS), **given, "trade_count": 1, "batch_id": batch_id, "processed_at": start}
+
+
+def test_replaced_minutes(spark, tmp_path):
+    from tidemark.sources.schemas import WRITTEN_SCHEMA
+
+    def frame(rows):
+        return spark.createDataFrame([tuple(r[c] for c in WRITTEN_SCHEMA.fieldNames()) for r in rows], WRITTEN_SCHEMA)
+
+    def held(path):
+        return sorted((r["symbol"] or "", r["window_start"].minute, r["avg_price"]) for r in lake.read_lake(spark, path).collect())
+
+    path = str(tmp_path / "lake")
+    old = [("A", 0, 1, 1.0), ("A", 0, 2, 1.5), ("A", 1, 1, 2.0), (None, 0, 1, 3.0), ("", 0, 1, 4.0)]
+    lake.write_lake(frame([_minute(*r) for r in old]), path)
+    recomputed = frame([_minute("A", 0, 0, 10.0), _minute(None, 0, 0, 30.0), _minute("B", 0, 0, 50.0)]).drop("batch_id", "processed_at")
+    first = lake.replace_minutes(recomputed, path)
+    after = [("", 0, 4.0), ("", 0, 30.0), ("A", 0, 10.0), ("A", 1, 2.0), ("B", 0, 50.0)]
+    assert held(path) == after
+    assert lake.replace_minutes(recomputed, path) > first > 2
+    assert held(path) == after
+    assert [r["avg_price"] for r in lake.read_symbol(spark, path, "A").orderBy("window_start").collect()] == [10.0, 2.0]
+    # A stream that goes on, or repeats an old batch, neither brings replaced rows back nor touches recomputed ones.
+    lake.write_lake(frame([_minute("A", 0, 2, 1.5), _minute("A", 2, 3, 5.0)]), path)
+    assert held(path) == sorted([*after, ("A", 2, 5.0)])
+    lake.compact_lake(spark, path, str(tmp_path / "compacted"))
+    assert held(str(tmp_path / "compacted")) == sorted([*after, ("A", 2, 5.0)])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import plain_decimal_text
@@ -35,14 +35,18 @@ def daily_values(macro: DataFrame, pick: str = "first") -> DataFrame:
         order = F.struct(F.col("event_ts"), F.col("date").isNull(), F.col("date"), F.col("value"))
         value = F.min_by(F.col("value"), F.when(usable, order))
     elif pick == "latest":
-        order = F.struct(F.col("date").isNotNull(), F.col("date"), F.col("event_ts"), F.col("value"))
-        value = F.max_by(F.col("value"), F.when(usable, order))
+        value = F.max_by(F.col("value"), F.when(usable, newest_order()))
     else:
         raise ValueError(f"pick must be 'first' or 'latest', not {pick!r}")
     grouped = rows.groupBy("day", "series_id").agg(value.alias("value"), F.count_if(usable).alias("_usable"))
     return grouped.where(F.col("_usable") > 0).select("day", "series_id", "value")
 
 
+def newest_order() -> Column:
+    """What makes an observation newer than another: its date, then its ingestion, then a larger value."""
+    return F.struct(F.col("date").isNotNull().alias("dated"), F.col("date"), F.col("event_ts"), F.col("value"))
+
+
 def snapshots(values: DataFrame) -> DataFrame:
     """Fold each day's (series_id, value) rows into one JSON object, keys ascending.
 
@@ -50,16 +54,20 @@ def snapshots(values: DataFrame) -> DataFrame:
     most one entry per configured series, so the collected list is bounded by
     the series catalogue, not by data volume.
     """
-    entry = F.struct(F.col("series_id").alias("key"), plain_decimal_text(F.col("value")).alias("value"))
-    folded = values.groupBy("day").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
     day_start = floor_to(F.col("day").cast("timestamp"), MICROS_PER_DAY)
-    return folded.select(
+    return values.groupBy("day").agg(snapshot_json().alias("macro_snapshot")).select(
         day_start.alias("window_start"),
         plus_micros(day_start, MICROS_PER_DAY).alias("window_end"),
-        F.to_json(F.map_from_entries(F.col("entries"))).alias("macro_snapshot"),
+        "macro_snapshot",
     )
 
 
+def snapshot_json() -> Column:
+    """Aggregate (series_id, value) rows into one JSON object of values in plain decimal text."""
+    entry = F.struct(F.col("series_id").alias("key"), plain_decimal_text(F.col("value")).alias("value"))
+    return F.to_json(F.map_from_entries(F.array_sort(F.collect_list(entry))))
+
+
 def select_observations(macro: DataFrame, start: str, series: Sequence[str] | None = None, names: DataFrame | None = None) -> DataFrame:
     """Observations of listed series (exact ids) with a valid 'YYYY-MM-DD' date on or after ``start``.
 
@@ -91,16 +99,19 @@ def name_series(ids: DataFrame, names: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 
-def _macro_sql() -> str:
-    from tidemark.sources.messages import DECODE_MACRO_SQL
+def _macro_sqls() -> tuple[str, str]:
+    from tidemark.sources.messages import DECODED_MACRO_SQL, sql_iso_instant
 
-    return f"""
-SELECT *, {sql_utc_date('event_ts')} AS day FROM ({DECODE_MACRO_SQL}) d
-WHERE event_ts IS NOT NULL AND series_id IS NOT NULL AND value IS NOT NULL
+    landed = f"""
+SELECT * FROM (
+  SELECT series_id, date, value, "timestamp" AS landed, {sql_iso_instant('ingestion_time')} AS event_ts FROM ({DECODED_MACRO_SQL}) d
+) x WHERE event_ts IS NOT NULL AND series_id IS NOT NULL AND value IS NOT NULL
 """
+    return landed, f"SELECT *, {sql_utc_date('event_ts')} AS day FROM ({landed}) l"
 
 
-USABLE_MACRO_SQL = _macro_sql()
+# Observations that count, with the time their message landed; the same with their ingestion day.
+MACRO_USABLE_LANDED_SQL, USABLE_MACRO_SQL = _macro_sqls()
 
 # Earliest-ingested value per series and ingestion day.
 MACRO_DAILY_VALUES_SQL = f"""

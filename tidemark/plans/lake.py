@@ -107,6 +107,24 @@ def lake_compaction(
     return lake.read_lake(spark, f"{work}/compacted")
 
 
+def backfill(
+    spark: SparkSession, folder: str, lake_path: str, before: dt.datetime | None = None, processed_at: dt.datetime | None = None
+) -> DataFrame:
+    """Recompute the enriched minutes from all landed messages, put them in place of the lake's, and read the lake.
+
+    A stream leaves out trades that arrive after their minute has closed; here they
+    count. While the stream still runs, ``before`` keeps the backfill to minutes that
+    it has closed already.
+    """
+    from tidemark.plans.queries import market_intelligence
+
+    rows = market_intelligence(spark, folder)
+    if before is not None:
+        rows = rows.where(F.col("window_end") <= F.lit(before).cast("timestamp"))
+    lake.replace_minutes(rows, lake_path, processed_at)
+    return lake.read_lake(spark, lake_path)
+
+
 def jdbc_roundtrip(
     spark: SparkSession,
     folder: str,

@@ -151,3 +151,17 @@ def feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import feed_quality as quality
 
     return quality.feed_quality(*[tables.load(spark, folder, f"{n}_messages") for n in ("trade", "news", "macro")])
+
+
+def market_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per symbol and minute from what had landed by the minute's cut-off."""
+    from tidemark.operators import features
+    from tidemark.operators import news as news_ops
+
+    landed = {n: tables.load(spark, folder, f"{n}_messages") for n in ("trade", "news", "macro")}
+    trades = messages.decode_trade_messages(landed["trade"], ("symbol", "price", "quantity"), keep=("timestamp",))
+    news = messages.decode_news_messages(landed["news"], ("title", "description"), keep=("timestamp",))
+    macro = messages.decode_macro_messages(landed["macro"], ("series_id", "date", "value"), keep=("timestamp",))
+    # Several steps read the minutes, and they are few beside the trades.
+    prices = tables.staged(features.price_features(trades), "price-features")
+    return features.with_market(prices, news_ops.score_news(news), macro)

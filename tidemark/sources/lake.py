@@ -10,14 +10,23 @@ Micro-batches leave one small file per symbol and batch. :func:`compact_lake`
 copies a lake into a new folder whose files hold many batches of a symbol. New
 batches are appended there as before. A batch appended again hides its compacted
 rows, so it still replaces them.
+
+:func:`replace_minutes` puts recomputed rows in place of what the lake holds for
+the same symbols and minutes. It only adds files: the recomputed rows are a batch
+of their own, and once that is complete a note beside it tells readers to pass over
+older rows of the same minutes. A job that stops half-way has changed nothing that
+a reader can miss, and can be run again. Compaction leaves the replaced rows behind.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import path_exists
+from tidemark.sources.render import stamp_batch
 from tidemark.sources.schemas import WRITTEN_COLUMNS, WRITTEN_SCHEMA
 
 LAKE_PARTITIONS = ("symbol", "batch_id")
@@ -25,6 +34,11 @@ LAKE_PARTITIONS = ("symbol", "batch_id")
 # Compacted files lie in this folder of the lake, which scans of the lake folder skip.
 COMPACTED = "_compacted"
 
+# One row for each batch of recomputed minutes. Their ids start far above those of
+# micro-batches, so a stream that goes on never writes to the folders of such a batch.
+REPLACEMENTS = "_replacements"
+FIRST_REPLACEMENT = 1 << 40
+
 # A folder name can't tell an empty symbol from a missing one, so an empty symbol
 # is stored as one mark, and a symbol made of marks alone gets one more.
 EMPTY_MARK = "~"
@@ -47,14 +61,14 @@ def write_lake(rows: DataFrame, path: str) -> None:
     Rows are clustered by (symbol, batch_id) first, so each lake folder gets
     one file per write rather than one per input task, and the folders are
     written in parallel. Enriched rows are one per symbol and minute, so a
-    folder holds at most the minutes of one batch for one symbol: the
-    clustering key cannot grow with the data. (Adaptive rebalancing would
-    merge a small micro-batch into one task writing every folder in turn.)
+    task writes at most a month's minutes of one symbol, however long the
+    batch. (Adaptive rebalancing would merge a small micro-batch into one task
+    writing every folder in turn.)
     """
     (
         rows.select(*WRITTEN_COLUMNS)
         .withColumn("symbol", folder_symbol(F.col("symbol")))
-        .repartition(*LAKE_PARTITIONS)
+        .repartition(*LAKE_PARTITIONS, F.trunc("window_start", "month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LAKE_PARTITIONS)
@@ -70,13 +84,42 @@ def _stored(spark: SparkSession, path: str, symbol: F.Column | None = None) -> D
         rows = rows.select(*WRITTEN_COLUMNS, F.col("_metadata.file_path").alias("file"))
         return rows if symbol is None else rows.where(F.col("symbol") == symbol)
 
-    appended = scan(path)
+    rows = scan(path)
     compacted = f"{path.rstrip('/')}/{COMPACTED}"
-    if not path_exists(spark, compacted):
-        return appended
-    again = appended.select(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch")).distinct()
-    same = F.col("symbol").eqNullSafe(F.col("new_symbol")) & F.col("batch_id").eqNullSafe(F.col("new_batch"))
-    return scan(compacted).join(again, same, "left_anti").unionByName(appended)
+    if path_exists(spark, compacted):
+        again = rows.select(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch")).distinct()
+        same = F.col("symbol").eqNullSafe(F.col("new_symbol")) & F.col("batch_id").eqNullSafe(F.col("new_batch"))
+        rows = scan(compacted).join(again, same, "left_anti").unionByName(rows)
+    return _without_replaced(rows, path)
+
+
+def _without_replaced(rows: DataFrame, path: str) -> DataFrame:
+    """The rows but for those whose minute was recomputed by a later batch."""
+    noted = f"{path.rstrip('/')}/{REPLACEMENTS}"
+    if not path_exists(rows.sparkSession, noted):
+        return rows
+    batches = [r["batch_id"] for r in rows.sparkSession.read.schema("batch_id long").parquet(noted).collect()]
+    newest = rows.where(F.col("batch_id").isin(batches)).groupBy(
+        F.col("symbol").alias("new_symbol"), F.col("window_start").alias("new_start")
+    ).agg(F.max("batch_id").alias("new_batch"))
+    same = F.col("symbol").eqNullSafe(F.col("new_symbol")) & (F.col("window_start") == F.col("new_start"))
+    return rows.join(newest, same & (F.col("batch_id") < F.col("new_batch")), "left_anti")
+
+
+def replace_minutes(rows: DataFrame, path: str, processed_at: dt.datetime | None = None) -> int:
+    """Put enriched rows in place of all rows that the lake has for the same symbols and minutes.
+
+    Other rows stay as they are. Rows that a stream writes later for one of these
+    minutes are passed over too, so only minutes that it has closed should be given.
+    Returns the new batch id, which is greater than any in the lake.
+    """
+    spark = rows.sparkSession
+    last = read_lake(spark, path).agg(F.max("batch_id")).first()[0] or 0
+    batch_id = max(last + 1, FIRST_REPLACEMENT)
+    write_lake(stamp_batch(rows, batch_id, processed_at), path)
+    note = spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+    note.write.mode("append").parquet(f"{path.rstrip('/')}/{REPLACEMENTS}")
+    return batch_id
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

@@ -16,3 +16,10 @@ def load(spark: SparkSession, folder: str, name: str, partitions: int | None = N
     session.prepare(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.repartition(partitions) if partitions else df
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate table that several parts of a job read, under the shared work folder, and read it back."""
+    path = session.work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
