@@ -37,7 +37,8 @@ def test_frames_and_responses(spark):
     assert {r["reason"] for r in articles.classify_responses(bodies).collect()} == {"not_json"}
     body = '{"observations": [{"date": "2031-01-01", "value": "1"}]}'
     series = spark.createDataFrame([("A", body), ("B", body + " x"), ("C", body + ",{}] x")], "series_id string, body string")
-    flat = observations.flatten(series.withColumn("requested_at", F.current_timestamp()))
+    classified = observations.classify_responses(series.withColumn("requested_at", F.current_timestamp()))
+    flat = observations.flatten(classified)
     assert [r["series_id"] for r in flat.collect()] == ["A"]
 
 

@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 from tidemark import session, tables
 from tidemark.operators import macro as macro_ops
 from tidemark.plans.queries import decoded_macro, decoded_news, decoded_trades
-from tidemark.sources import articles, exchange, messages, observations, topics
+from tidemark.sources import articles, exchange, messages, observations, quarantine, topics
 
 # The topic that each feed is published to.
 TOPICS = {"trades": "trades_topic", "news": "news_topic", "macro": "fred_topic"}
 
 
-def _classified_frames(spark: SparkSession, folder: str) -> DataFrame:
-    return exchange.classify_frames(tables.load(spark, folder, "exchange_frames"))
+def _classified_frames(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """The frames with their reject reason; rejected ones are added to the quarantine folder ``rejects`` if there is one."""
+    rows = exchange.classify_frames(tables.load(spark, folder, "exchange_frames"))
+    return quarantine.separate(rows, "trades", "received_at", "frame", rejects) if rejects else rows
 
 
 def _trades(
@@ -26,8 +28,13 @@ def _trades(
     folder: str,
     symbols: Sequence[str] = exchange.DEFAULT_SYMBOLS,
     source: str = exchange.DEFAULT_SOURCE,
+    rejects: str | None = None,
 ) -> DataFrame:
-    return exchange.select_trade_symbols(exchange.trade_records(_classified_frames(spark, folder), source), symbols)
+    return exchange.select_trade_symbols(exchange.trade_records(_classified_frames(spark, folder, rejects), source), symbols)
+
+
+def _new_quarantine(spark: SparkSession) -> str:
+    return session.work_folder(spark, "quarantine")
 
 
 def trade_ingest(
@@ -36,9 +43,14 @@ def trade_ingest(
     symbols: Sequence[str] = exchange.DEFAULT_SYMBOLS,
     source: str = exchange.DEFAULT_SOURCE,
     landing_folder: str | None = None,
+    quarantine_folder: str | None = None,
 ) -> DataFrame:
-    """Publish the accepted frames of the configured symbols as trade records keyed by symbol, and read them back."""
-    return _through_topic(_trades(spark, folder, symbols, source), TOPICS["trades"], landing_folder)
+    """Publish the accepted frames of the configured symbols as trade records keyed by symbol, and read them back.
+
+    Rejected frames go to the quarantine with their reason.
+    """
+    records = _trades(spark, folder, symbols, source, quarantine_folder or _new_quarantine(spark))
+    return _through_topic(records, TOPICS["trades"], landing_folder)
 
 
 def normalize_trades(spark: SparkSession, folder: str, source: str = exchange.DEFAULT_SOURCE) -> DataFrame:
@@ -51,17 +63,23 @@ def rejected_trade_frames(spark: SparkSession, folder: str) -> DataFrame:
     return exchange.rejected_frames(_classified_frames(spark, folder))
 
 
-def _classified_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return articles.classify_responses(tables.load(spark, folder, "news_responses"))
+def _classified_responses(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    rows = articles.classify_responses(tables.load(spark, folder, "news_responses"))
+    return quarantine.separate(rows, "news", "polled_at", "body", rejects) if rejects else rows
 
 
-def _news(spark: SparkSession, folder: str) -> DataFrame:
-    return articles.news_records(articles.articles(_classified_responses(spark, folder)))
+def _news(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    return articles.news_records(articles.articles(_classified_responses(spark, folder, rejects)))
 
 
-def news_ingest(spark: SparkSession, folder: str, landing_folder: str | None = None) -> DataFrame:
-    """Publish the articles of accepted news responses as records keyed by publisher, and read them back."""
-    return _through_topic(_news(spark, folder), TOPICS["news"], landing_folder)
+def news_ingest(
+    spark: SparkSession, folder: str, landing_folder: str | None = None, quarantine_folder: str | None = None
+) -> DataFrame:
+    """Publish the articles of accepted news responses as records keyed by publisher, and read them back.
+
+    Rejected responses go to the quarantine with their reason.
+    """
+    return _through_topic(_news(spark, folder, quarantine_folder or _new_quarantine(spark)), TOPICS["news"], landing_folder)
 
 
 def rejected_news_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,13 +99,20 @@ def search_articles(
     return articles.search_articles(rows, groups, sources, language)
 
 
+def _flat_observations(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    rows = observations.classify_responses(tables.load(spark, folder, "macro_responses"))
+    if rejects:
+        rows = quarantine.separate(rows, "macro", "requested_at", "body", rejects)
+    return observations.flatten(rows)
+
+
 def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation element of every series response, unfiltered text."""
-    return observations.flatten(tables.load(spark, folder, "macro_responses"))
+    return _flat_observations(spark, folder)
 
 
-def _listed_observations(spark, folder, series, start) -> DataFrame:
-    flat = flatten_observations(spark, folder)
+def _listed_observations(spark, folder, series, start, rejects=None) -> DataFrame:
+    flat = _flat_observations(spark, folder, rejects)
     return observations.listed(flat, tables.load(spark, folder, "series_names"), series, start)
 
 
@@ -97,8 +122,9 @@ def _macro(
     series: Sequence[str] | None = None,
     start: str = observations.DEFAULT_START,
     source: str = observations.DEFAULT_SOURCE,
+    rejects: str | None = None,
 ) -> DataFrame:
-    return observations.macro_records(_listed_observations(spark, folder, series, start), source)
+    return observations.macro_records(_listed_observations(spark, folder, series, start, rejects), source)
 
 
 def macro_ingest(
@@ -108,9 +134,14 @@ def macro_ingest(
     start: str = observations.DEFAULT_START,
     source: str = observations.DEFAULT_SOURCE,
     landing_folder: str | None = None,
+    quarantine_folder: str | None = None,
 ) -> DataFrame:
-    """Publish named observation records of the listed series from ``start``, missing values dropped, and read them back."""
-    return _through_topic(_macro(spark, folder, series, start, source), TOPICS["macro"], landing_folder)
+    """Publish named observation records of the listed series from ``start``, missing values dropped, and read them back.
+
+    Responses without observations go to the quarantine with their reason.
+    """
+    records = _macro(spark, folder, series, start, source, quarantine_folder or _new_quarantine(spark))
+    return _through_topic(records, TOPICS["macro"], landing_folder)
 
 
 def indicator_export(
@@ -254,15 +285,22 @@ def publish_feeds(
     series: Sequence[str] | None = None,
     start: str = observations.DEFAULT_START,
     landing_folder: str | None = None,
+    quarantine_folder: str | None = None,
 ) -> DataFrame:
     """Normalise the raw captures of all three feeds, publish them to their topics and read the messages back.
 
     The topics are landed as Parquet folders under ``landing_folder``
     (default: a new folder under the checkpoint root). For a Kafka broker use
-    :func:`publish_records` with connection options.
+    :func:`publish_records` with connection options. Rejected input of all feeds
+    goes to one quarantine.
     """
     target = landing_folder or session.work_folder(spark, "topics")
-    feeds = {"trades": _trades(spark, folder, symbols), "news": _news(spark, folder), "macro": _macro(spark, folder, series, start)}
+    rejects = quarantine_folder or _new_quarantine(spark)
+    feeds = {
+        "trades": _trades(spark, folder, symbols, rejects=rejects),
+        "news": _news(spark, folder, rejects),
+        "macro": _macro(spark, folder, series, start, rejects=rejects),
+    }
     for feed, records in feeds.items():
         publish_records(records, TOPICS[feed], landing_folder=target)
     landed = [topics.read_topic(spark, f"{target}/{TOPICS[feed]}") for feed in feeds]

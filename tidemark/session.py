@@ -49,10 +49,29 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through the Hadoop file system API."""
+def _file_system(spark: SparkSession, path: str):
+    """A path and its file system, through the Hadoop API."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where))
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    where, files = _file_system(spark, path)
+    return bool(files.exists(where))
+
+
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file and the folders it needs; False if it exists already."""
+    where, files = _file_system(spark, path)
+    return bool(files.createNewFile(where))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name in one step."""
+    old, files = _file_system(spark, source)
+    if not files.rename(old, _file_system(spark, target)[0]):
+        raise OSError(f"can't rename {source} to {target}")
 
 
 @contextlib.contextmanager

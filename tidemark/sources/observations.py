@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.once import select_once
 from tidemark.functions.times import ISO_DATE_PATTERN, iso_date, utc_iso_text
 from tidemark.sources.payloads import json_record, sql_json_object, sql_utc_iso_text
 
@@ -32,12 +33,17 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 EMPTY_TEXT = "\u0001"
 
 
-def flatten(responses: DataFrame) -> DataFrame:
-    """One row per observation element: series_id as landed, requested_at, date, value_text."""
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL when accepted) and the ``observations`` of the body."""
     parsed = json_record(F.col("body"), RESPONSE_SCHEMA)
-    rows = responses.select(
-        "series_id", "requested_at", F.explode(parsed.getField("observations")).alias("o")
-    )
+    read = select_once(responses, *[F.col(c) for c in responses.columns], parsed.alias("_r"))
+    reason = F.when(F.col("_r").isNull(), F.lit("not_json")).when(F.col("_r.observations").isNull(), F.lit("no_observations"))
+    return read.select(*responses.columns, F.col("_r.observations").alias("observations"), reason.alias("reason"))
+
+
+def flatten(classified: DataFrame) -> DataFrame:
+    """One row per observation element: series_id as landed, requested_at, date, value_text."""
+    rows = classified.select("series_id", "requested_at", F.explode("observations").alias("o"))
     return rows.select(
         "series_id",
         "requested_at",

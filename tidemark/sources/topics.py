@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.sources.schemas import TOPIC_SCHEMA
 
+# A landed topic keeps an empty file here for every append.
+APPENDS = "_appends"
+# Bits of an offset for a message's place in its append.
+PLACE_BITS = 33
+
 
 def keyed_json(records: DataFrame, key_column: str = "key") -> DataFrame:
     """(key, value) messages: value is the record without its key, as one JSON object; NULL is written as null."""
@@ -49,38 +54,68 @@ def kafka_options(
     return opts
 
 
-def publish(messages: DataFrame, topic: str, kafka: Mapping[str, str] | None = None, folder: str | None = None) -> None:
-    """Send (key, value) messages to a Kafka topic, or append them to a landed topic folder."""
+def publish(
+    messages: DataFrame,
+    topic: str,
+    kafka: Mapping[str, str] | None = None,
+    folder: str | None = None,
+    batch: str | None = None,
+) -> None:
+    """Send (key, value) messages to a Kafka topic, or append them to a landed topic folder.
+
+    In a landed topic each append has a number and becomes visible in one step.
+    ``batch`` names what is published: a batch that the topic has already is not
+    appended again. To Kafka a repeated batch is sent again.
+    """
     if kafka is not None:
         messages.select("key", "value").write.format("kafka").options(**kafka).option("topic", topic).save()
         return
     if folder is None:
         raise ValueError("give Kafka options or a folder")
-    path = f"{folder.rstrip('/')}/{topic}"
-    first = _next_offset(messages.sparkSession, path)
+    spark, path = messages.sparkSession, f"{folder.rstrip('/')}/{topic}"
+    if batch is not None and session.path_exists(spark, f"{path}/{batch}"):
+        return
+    number = _new_append(spark, path)
     landed = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + first).alias("offset"),
+        # The id holds the partition above the row's place in it; here the append stands above that place.
+        (F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1) + (number << PLACE_BITS)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    landed.write.mode("append").parquet(path)
+    staged = f"{path}/_staged-{number}"
+    landed.write.parquet(staged)
+    session.rename(spark, staged, f"{path}/{batch or f'append-{number}'}")
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for what a micro-batch publishes, the same when the batch runs again after a restart."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def _new_append(spark: SparkSession, path: str) -> int:
+    """Take the next free number of a topic. Numbers are taken in turn, so a few looks find it among any number of appends."""
 
+    def taken(number: int) -> bool:
+        return session.path_exists(spark, f"{path}/{APPENDS}/{number}")
 
-def _next_offset(spark: SparkSession, path: str) -> int:
-    """An offset above all that a landed topic has, so positions stay unique from one append to the next."""
-    if not session.path_exists(spark, path):
-        return 0
-    last = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
+    low, high = -1, 0
+    while taken(high):
+        low, high = high, 2 * high + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if taken(middle) else (low, middle)
+    while not session.create_file(spark, f"{path}/{APPENDS}/{high}"):
+        high += 1
+    return high
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic folder or file as a table."""
     session.prepare(spark)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def read_topic_stream(
@@ -94,7 +129,7 @@ def read_topic_stream(
     """A topic as an unbounded stream of messages.
 
     With Kafka options the Kafka source is used with ``startingOffsets``.
-    A landed folder is read with the file stream source, which starts from
+    A landed folder (``{topic}/*`` for one that is appended to) is read with the file stream source, which starts from
     the files already there; to start from 'latest' instead, mark them read
     first with :func:`tidemark.streaming.replay.mark_existing_read`.
     """

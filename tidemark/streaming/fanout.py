@@ -5,7 +5,8 @@ macro snapshot of its days (read from the landed macro table), stamped with
 the batch id and one processing time, and written to the lake, then to the
 relational table (when configured), the alert topic and the cache. Empty
 batches are skipped. The lake write replaces a replayed batch id instead of
-duplicating it; the relational table and the alert topic are at-least-once.
+duplicating it, and a landed alert topic takes each batch once. The relational
+table and a Kafka topic are at-least-once.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ class MarketFanout:
                 alert_rows = enrich.alerts(stamped)
                 if self.alert_kafka is not None or self.alert_folder is not None:
                     topics.publish(
-                        render.alert_messages(alert_rows), self.alert_topic, self.alert_kafka, self.alert_folder
+                        render.alert_messages(alert_rows), self.alert_topic, self.alert_kafka, self.alert_folder,
+                        topics.batch_name(batch.sparkSession, batch_id),
                     )
                 if self.cache_writer is not None:
                     entries = render.cache_entries(serving.latest_per_symbol(stamped), self.cache_prefix)
