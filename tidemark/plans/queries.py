@@ -6,6 +6,8 @@ Each function takes a SparkSession and the folder holding the landed tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ def decoded_trades(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_trade_messages(tables.load(spark, folder, "trade_messages"))
 
 
-def decoded_news(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.decode_news_messages(tables.load(spark, folder, "news_messages"))
+def decoded_news(spark: SparkSession, folder: str, fields: Sequence[str] | None = None) -> DataFrame:
+    return messages.decode_news_messages(tables.load(spark, folder, "news_messages"), fields)
 
 
-def decoded_macro(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.decode_macro_messages(tables.load(spark, folder, "macro_messages"))
+def decoded_macro(spark: SparkSession, folder: str, fields: Sequence[str] | None = None) -> DataFrame:
+    return messages.decode_macro_messages(tables.load(spark, folder, "macro_messages"), fields)
 
 
 def decode_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,7 @@ def news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every news message scored with the lexicon."""
     from tidemark.operators import news as news_ops
 
-    return news_ops.score_news(decoded_news(spark, folder)).select(
+    return news_ops.score_news(decoded_news(spark, folder, ("title", "description"))).select(
         "partition", "offset", "title", "event_ts", "sentiment_score"
     )
 
@@ -67,14 +69,14 @@ def news_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Market-wide five-minute news windows, every message counted."""
     from tidemark.operators import news as news_ops
 
-    return news_ops.news_windows(news_ops.score_news(decoded_news(spark, folder)))
+    return news_ops.news_windows(news_ops.score_news(decoded_news(spark, folder, ("title", "description"))))
 
 
 def news_windows_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute news windows counting each article url once."""
     from tidemark.operators import news as news_ops
 
-    scored = news_ops.score_news(decoded_news(spark, folder))
+    scored = news_ops.score_news(decoded_news(spark, folder, ("title", "description", "url")))
     kept = news_ops.first_copy_per_url(scored, ["url", "title", "event_ts", "sentiment_score"])
     return news_ops.news_windows(kept)
 
@@ -83,14 +85,14 @@ def macro_daily_values(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest-ingested value per macro series and ingestion day."""
     from tidemark.operators import macro as macro_ops
 
-    return macro_ops.daily_values(decoded_macro(spark, folder), "first")
+    return macro_ops.daily_values(decoded_macro(spark, folder, ("series_id", "date", "value")), "first")
 
 
 def macro_daily_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Newest-dated value per macro series and ingestion day."""
     from tidemark.operators import macro as macro_ops
 
-    return macro_ops.daily_values(decoded_macro(spark, folder), "latest")
+    return macro_ops.daily_values(decoded_macro(spark, folder, ("series_id", "date", "value")), "latest")
 
 
 def macro_snapshot(spark: SparkSession, folder: str) -> DataFrame:
