@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 
@@ -58,6 +59,33 @@ def test_recall_and_no_false_leaks(spark):
     assert len(got) >= 0.97 * len(want)
 
 
+def test_items_of_every_size_and_every_place(spark):
+    """Each text holds an item twice, once as it is and once with as many words changed as may be."""
+    draw = random.Random(8)
+    items, texts = [], []
+    for size in range(1, 61):
+        # Words of its own for each item, so that only planted passages are leaks.
+        item = [f"i{size}w{k}" for k in range(size)]
+        items.append(item)
+        for at in range(size if size < 12 else 4):
+            other = list(item)
+            for k in range(size // 5):
+                other[(at + k * 5) % size] = "changed"
+            texts.append((size, [draw.choice(WORDS), *item, *(draw.choice(WORDS) for _ in range(draw.randint(0, 9))), *other, "end"]))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(len(t), " ".join(t)) for t in items], "item_id long, text string")
+    found = Counter((r["doc_id"], r["item_id"]) for r in decontamination.leaked(docs, bench).collect())
+    assert set(found) == {(i, size) for i, (size, _) in enumerate(texts)}
+    short = [found[i, size] for i, (size, _) in enumerate(texts) if size < 12]
+    assert set(short) == {2}
+    assert sum(found.values()) >= 0.97 * 2 * len(texts) and max(found.values()) == 2
+
+
+def test_places_that_overlap_count_once():
+    places = {(0, 10, 20), (1, 9, 20), (2, 19, 30), (1, 20, 30), (0, 30, 40), (3, 0, 10)}
+    assert decontamination.apart(places) == [(3, 0, 10), (0, 10, 20), (1, 20, 30), (0, 30, 40)]
+
+
 def test_odd_rows(spark):
     passage = "Alpha beta, gamma delta epsilon zeta eta theta"
     rows = [(1, None), (2, ""), (3, passage), (3, passage), (4, f"x\n{passage.upper()}!"), (5, "gamma delta epsilon"), (None, passage)]
@@ -65,9 +93,9 @@ def test_odd_rows(spark):
     bench = spark.createDataFrame([(7, passage), (8, None), (9, "alpha beta"), (None, passage)], "item_id long, text string")
     found = decontamination.leaked(docs, bench).collect()
     assert sorted((r["doc_id"] or 0, r["item_id"] or 0) for r in found) == sorted(
-        (d, i) for d in (3, 3, 4, 0) for i in (7, 0)
+        (d, i) for d in (3, 3, 4, 0) for i in (7, 9, 0)
     )
-    assert {(r["start"], r["end"]) for r in found if r["doc_id"] == 4} == {(2, 2 + len(passage) + 1)}
+    assert {(r["start"], r["end"]) for r in found if r["doc_id"] == 4 and r["item_id"] != 9} == {(2, 2 + len(passage) + 1)}
     assert [r["doc_id"] for r in decontamination.without_leaks(docs, bench).orderBy("doc_id").collect()] == [1, 2, 5]
     assert decontamination.leaked(docs.limit(0), bench).count() == 0
     assert decontamination.leaked(docs, bench.limit(0)).count() == 0

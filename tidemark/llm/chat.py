@@ -2,7 +2,7 @@
 
 A message's content is a list of parts: text, image, audio or document. Each part
 is visited in order. Text is kept, with control strings escaped so that no text
-can pose as a turn; the others become placeholders, and what they stood for goes
+can pose as a turn, not even one spread over several parts; the others become placeholders, and what they stood for goes
 to a list of attachments with the tokens that each will take up.
 
 A formatted conversation is a list of segments, each with a flag that says whether
@@ -42,6 +42,21 @@ def text_part(text: Column) -> Column:
     return F.array(part).cast(PARTS)
 
 
+def joined_texts(parts: Column) -> Column:
+    """The parts with neighbouring texts made one, so that no control string can hide in the seam between them."""
+
+    def text(part: Column) -> Column:
+        return F.coalesce(part["text"], F.lit(""))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = last.withField("text", F.concat(text(last), text(part)))
+        apart = (F.size(done) == 0) | part["kind"].isin(*TOKENS) | last["kind"].isin(*TOKENS)
+        return F.when(apart, F.concat(done, F.array(part))).otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both)))
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PARTS), add))
+
+
 def _visited(part: Column) -> Column:
     """What stands in the conversation for a part."""
     return F.when(part["kind"].isin(*TOKENS), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(
@@ -71,7 +86,7 @@ def formatted(messages: DataFrame, key: str = "conv_id") -> DataFrame:
     def written(turn: Column) -> Column:
         return F.array(
             segment(F.concat(F.lit(OPEN), F.url_encode(turn["role"]), F.lit("\n")), F.lit(False)),
-            segment(F.array_join(F.transform(turn["parts"], _visited), ""), turn["role"] == "assistant"),
+            segment(F.array_join(F.transform(joined_texts(turn["parts"]), _visited), ""), turn["role"] == "assistant"),
             segment(F.lit(CLOSE + "\n"), F.lit(False)),
         )
 

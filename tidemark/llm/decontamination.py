@@ -3,8 +3,9 @@
 Closeness is the edit distance in words, blind to case and ASCII punctuation: a
 passage leaks an item if at most a fifth of the item's words were changed.
 
-1. A passage with so few changes still holds three of the item's words in a row,
-   so windows of the item's size are opened only where a text has three such words.
+1. A passage with so few changes still holds three of the item's words in a row (two
+   if the item has five, all if it has fewer), so windows of the item's size are opened
+   only where a text has such a run.
 2. The random walk of Chakraborty, Goldenberg and Koucky maps every window and item
    to a longer sequence in which edit distance becomes Hamming distance.
    Repeated walks and samples of positions then select likely pairs: two that
@@ -15,11 +16,14 @@ The items are read in blocks of bounded size, and each block is held against all
 texts.
 
 Defined results: null and empty texts leak nothing. Items of fewer than five words
-are passed over, since such phrases occur everywhere. Equal items each give a row.
+are found where they occur unchanged, and items without a word are passed over. Equal
+items each give a row, and so does every place of an item in a text; of places that
+overlap, the one with the fewest changes counts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +34,6 @@ from pyspark.sql import functions as F
 from tidemark.llm import words
 
 U = np.uint64
-SEED = 3
-LEAST_WORDS = 5
 MOST_CHANGED = 0.2
 #: Random walks, samples from each, and positions in a sample.
 WALKS, SAMPLES, POSITIONS = 4, 16, 2
@@ -47,14 +49,50 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return hashes[real], starts[real], ends[real], np.searchsorted(starts[real], bounds)
 
 
-def runs(hashes: np.ndarray) -> np.ndarray:
-    """Hash of every SEED words in a row."""
-    key = hashes[: max(0, len(hashes) - SEED + 1)]
-    for k in range(1, SEED):
-        key = words.chain(key, hashes[k : len(hashes) - SEED + 1 + k])
+def run_length(size: int) -> int:
+    """How many words in a row a leaked passage surely shares with an item of `size` words."""
+    return 2 if size == 5 else min(size, 3)
+
+
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every `length` words in a row."""
+    key = hashes[: max(0, len(hashes) - length + 1)]
+    for k in range(1, length):
+        key = words.chain(key, hashes[k : len(hashes) - length + 1 + k])
     return key
 
 
+class Runs:
+    """The runs of one length in some items, by hash, with the size of their item and their place in it."""
+
+    def __init__(self, items: list[np.ndarray], length: int):
+        self.length = length
+        sizes = np.array([len(w) for w in items])
+        keys = np.concatenate([runs(w, length) for w in items])
+        counts = sizes - length + 1
+        item = np.repeat(np.arange(len(items)), counts)
+        place = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.sizes, self.places = keys[order], sizes[item][order], place[order]
+        self.maybe = np.zeros(1 << 22, dtype=bool)
+        self.maybe[keys >> U(42)] = True
+
+    def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, size and text of the windows that these runs suggest."""
+        key = runs(hashes, self.length)
+        at = np.flatnonzero(self.maybe[key >> U(42)])
+        low, high = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], side="right")
+        n = high - low
+        hit = words.ranges(low, n)
+        at = np.repeat(at, n)
+        owner = np.searchsorted(bounds, at, side="right") - 1
+        within = at + self.length <= bounds[owner + 1]
+        at, hit, owner = at[within], hit[within], owner[within]
+        size = self.sizes[hit]
+        start = np.clip(at - self.places[hit], bounds[owner], np.maximum(bounds[owner], bounds[owner + 1] - size))
+        return start, size, owner
+
+
 def sample_keys(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """For every sample of every random walk, a key of each row's size and of what its walk noted at the sampled steps.
 
@@ -99,32 +137,16 @@ class Items:
         self.numbers = np.array([n for n, _ in rows], dtype=np.int64)
         self.words = [w for _, w in rows]
         self.sizes = np.array([len(w) for w in self.words])
-        keys = np.concatenate([runs(w) for w in self.words])
-        counts = self.sizes - SEED + 1
-        item = np.repeat(np.arange(len(rows)), counts)
-        place = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.key_size, self.key_place = keys[order], self.sizes[item][order], place[order]
-        self.maybe = np.zeros(1 << 22, dtype=bool)
-        self.maybe[keys >> U(42)] = True
+        lengths = [run_length(n) for n in self.sizes.tolist()]
+        self.runs = [Runs([w for w, n in zip(self.words, lengths) if n == length], length) for length in sorted(set(lengths))]
         padded = np.zeros((len(rows), self.sizes.max()), dtype=U)
         for i, own in enumerate(self.words):
             padded[i, : len(own)] = own
         self.samples = [(np.sort(k), np.argsort(k)) for k in sample_keys(padded, self.sizes)]
 
     def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, size and text of every window that three of an item's words in a row suggest."""
-        key = runs(hashes)
-        at = np.flatnonzero(self.maybe[key >> U(42)])
-        low, high = np.searchsorted(self.keys, key[at]), np.searchsorted(self.keys, key[at], side="right")
-        n = high - low
-        hit = words.ranges(low, n)
-        at = np.repeat(at, n)
-        owner = np.searchsorted(bounds, at, side="right") - 1
-        within = at + SEED <= bounds[owner + 1]
-        at, hit, owner = at[within], hit[within], owner[within]
-        size = self.key_size[hit]
-        start = np.clip(at - self.key_place[hit], bounds[owner], np.maximum(bounds[owner], bounds[owner + 1] - size))
+        """Start, size and text of every window that a run of an item's words suggests."""
+        start, size, owner = map(np.concatenate, zip(*(r.windows(hashes, bounds) for r in self.runs)))
         if len(start):
             _, one = np.unique(start * (int(self.sizes.max()) + 1) + size, return_index=True)
             start, size, owner = start[one], size[one], owner[one]
@@ -141,10 +163,10 @@ class Items:
         return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.sizes))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int, int]]:
-        """Text, first word, word after the last, item, distance and the item's words, best place of each pair."""
+        """Text, first word, word after the last, item, distance and the item's words, for every place of an item."""
         hashes, _, _, bounds = letters(texts)
         start, size, owner = self.windows(hashes, bounds)
-        best: dict[tuple[int, int], tuple] = {}
+        places: dict[tuple[int, int], set[tuple]] = {}
         for part in np.array_split(np.arange(len(start)), 1 + len(start) // 20_000) if len(start) else ():
             rows = _cut(hashes, bounds, start[part], owner[part], int(size[part].max()))
             rows[np.arange(rows.shape[1]) >= size[part][:, None]] = 0
@@ -158,10 +180,22 @@ class Items:
                 distance, begin, end = align(regions, np.stack([self.words[k] for k in i]))
                 for k in np.flatnonzero(distance <= spare).tolist():
                     pair = int(owner[w[k]]), int(i[k])
-                    place = (int(distance[k]), int(first[k] + begin[k]), int(first[k] + end[k]))
-                    best[pair] = min(place, best.get(pair, place))
-        for (text, item), (distance, begin, end) in sorted(best.items()):
-            yield text, begin, end, int(self.numbers[item]), distance, int(self.sizes[item])
+                    places.setdefault(pair, set()).add((int(distance[k]), int(first[k] + begin[k]), int(first[k] + end[k])))
+        for (text, item), found in sorted(places.items()):
+            for distance, begin, end in apart(found):
+                yield text, begin, end, int(self.numbers[item]), distance, int(self.sizes[item])
+
+
+def apart(places: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Places (distance, begin, end) that don't overlap, those with the least distance first."""
+    starts: list[int] = []
+    kept: list[tuple[int, int, int]] = []
+    for place in sorted(places):
+        at = bisect(starts, place[1])
+        if (at == 0 or kept[at - 1][2] <= place[1]) and (at == len(kept) or place[2] <= kept[at][1]):
+            starts.insert(at, place[1])
+            kept.insert(at, place)
+    return kept
 
 
 def _cut(hashes: np.ndarray, bounds: np.ndarray, start: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
@@ -176,7 +210,7 @@ def item_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text")
     held, keys, total = [], [], 0
     for name, value in benchmark.select(key, text).where(F.col(text).isNotNull()).toLocalIterator():
         own = letters(pa.array([value]))[0]
-        if len(own) < LEAST_WORDS:
+        if not len(own):
             continue
         if held and total + len(own) > BLOCK_WORDS:
             yield keys, Items(held)
@@ -189,7 +223,7 @@ def item_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text")
 
 
 def leaked(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text and item it leaks: key, item_id, span in code points, changed words, words of the item."""
+    """One row per place where a text leaks an item: key, item_id, span in code points, changed words, words of the item."""
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     kind, item_kind = source.schema["key"].dataType.simpleString(), dict(benchmark.dtypes)["item_id"]
     schema = f"key {kind}, item_id {item_kind}, start long, end long, distance long, item_words long"
