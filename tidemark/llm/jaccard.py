@@ -245,10 +245,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     )
 
 
-def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
-    """The rows, with all their columns, but of each group of similar texts only the one with the least key."""
-    others = similar_groups(docs, key, text, percent, size).where(F.col(key) != F.col("component_id"))
-    return docs.join(others.select(key), key, "left_anti").select(docs.columns)
+def one_of_each(docs: DataFrame, text: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows, with all their columns, but of each group of similar texts only the first in the table.
+
+    Rows are told apart by their place, so repeated and missing ids don't matter. For that `docs`
+    has to be a stored table, which gives its rows in the same order each time it is read.
+    """
+    place = "_place"
+    while place in docs.columns:
+        place += "_"
+    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    others = similar_groups(placed, place, text, percent, size).where(F.col(place) != F.col("component_id"))
+    return placed.join(others.select(place), place, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
