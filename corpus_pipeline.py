@@ -30,7 +30,10 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials and keys taken out of their texts."""
-    return secrets.redacted(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    out = secrets.redacted(docs)
+    if "n_chars" not in docs.columns:
+        return out
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
