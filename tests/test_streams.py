@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -256,6 +257,20 @@ def test_alert_topic_names_every_volatile_bar_once(spark, small):
 
 def test_slices_follow_the_number_of_messages(spark, small, monkeypatch):
     table = spark.read.parquet(f"{small}/trade_messages.parquet")
-    assert len(replay.slice_bounds([table])) == replay.LEAST_SLICES - 1
+    assert replay.slices_of([table]).count == replay.LEAST_SLICES
     monkeypatch.setattr(replay, "SLICE_ROWS", table.count() // 9)
-    assert len(replay.slice_bounds([table])) >= 8
+    assert replay.slices_of([table]).count >= 8
+
+
+def test_slices_are_consecutive_and_about_equal(spark):
+    """Quiet hours, a burst, one message alone, and messages without a time."""
+    seconds = [*range(0, 86_400, 60), *[40_000 + i / 100 for i in range(3000)], 900_000]
+    rows = [(dt.datetime(2031, 3, 4, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s),) for s in seconds] + [(None,)] * 3
+    table = spark.createDataFrame(rows, "timestamp timestamp")
+    for wanted in (1, 4, 50):
+        slices = replay.slices_of([table], wanted)
+        found = table.select("timestamp", slices.number().alias("n")).orderBy("timestamp").collect()
+        numbers = [r["n"] for r in found if r["timestamp"]]
+        assert numbers == sorted(numbers) and set(numbers) == set(range(slices.count)) and slices.count <= wanted
+        assert {r["n"] for r in found if not r["timestamp"]} == {slices.count - 1}
+    assert replay.slices_of([table.limit(0)]).count == 1

@@ -167,3 +167,19 @@ def market_features(spark: SparkSession, folder: str) -> DataFrame:
     # Several steps read the minutes, and they are few beside the trades.
     prices = tables.staged(features.price_features(trades), "price-features")
     return features.with_market(prices, news_ops.score_news(news), macro)
+
+
+def price_candles(spark: SparkSession, folder: str, intervals: Sequence[int] = (5, 60, 1440)) -> DataFrame:
+    """Price candles per symbol for charts beyond single minutes; ``intervals`` are in minutes."""
+    from tidemark.operators import candles
+
+    landed = tables.load(spark, folder, "trade_messages")
+    trades = messages.decode_trade_messages(landed, ("symbol", "price", "quantity"), keep=("partition", "offset"))
+    return candles.price_candles(trades, intervals)
+
+
+def macro_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of each macro observation with the time span in which it was current."""
+    from tidemark.operators import revisions
+
+    return revisions.macro_revisions(decoded_macro(spark, folder, ("series_id", "date", "value")))
