@@ -103,7 +103,7 @@ def _flat_observations(spark: SparkSession, folder: str, rejects: str | None = N
     rows = observations.classify_responses(tables.load(spark, folder, "macro_responses"))
     if rejects:
         rows = quarantine.separate(rows, "macro", "requested_at", "body", rejects)
-    return observations.flatten(rows)
+    return observations.elements(rows)
 
 
 def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:

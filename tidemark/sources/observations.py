@@ -41,8 +41,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return read.select(*responses.columns, F.col("_r.observations").alias("observations"), reason.alias("reason"))
 
 
-def flatten(classified: DataFrame) -> DataFrame:
+def flatten(responses: DataFrame) -> DataFrame:
     """One row per observation element: series_id as landed, requested_at, date, value_text."""
+    return elements(classify_responses(responses))
+
+
+def elements(classified: DataFrame) -> DataFrame:
+    """As ``flatten``, from responses that are classified already."""
     rows = classified.select("series_id", "requested_at", F.explode("observations").alias("o"))
     return rows.select(
         "series_id",
