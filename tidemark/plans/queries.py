@@ -183,3 +183,25 @@ def macro_revisions(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import revisions
 
     return revisions.macro_revisions(decoded_macro(spark, folder, ("series_id", "date", "value")))
+
+
+def news_impact(spark: SparkSession, folder: str, horizon_minutes: int = 15) -> DataFrame:
+    """How each symbol's price moved after news articles, by sentiment score."""
+    from tidemark.operators import impact
+    from tidemark.operators import news as news_ops
+
+    landed = tables.load(spark, folder, "trade_messages")
+    trades = messages.decode_trade_messages(landed, ("symbol", "price"), keep=("partition", "offset"))
+    scored = news_ops.score_news(decoded_news(spark, folder, ("title", "description", "url")))
+    articles = news_ops.first_copy_per_url(scored, ["timestamp", "event_ts", "sentiment_score"]).where("event_ts is not null")
+    # Three steps read the prices.
+    prices = tables.staged(impact.last_prices(trades), "last-prices")
+    return impact.news_impact(prices, articles, horizon_minutes)
+
+
+def symbol_correlations(spark: SparkSession, folder: str, minimum: int = 10) -> DataFrame:
+    """How strongly the minute-to-minute price moves of each two symbols go together."""
+    from tidemark.operators import correlations
+
+    moves = tables.staged(correlations.price_moves(trade_bars(spark, folder)), "price-moves")
+    return correlations.symbol_correlations(moves, minimum)
