@@ -205,3 +205,10 @@ def symbol_correlations(spark: SparkSession, folder: str, minimum: int = 10) ->
 
     moves = tables.staged(correlations.price_moves(trade_bars(spark, folder)), "price-moves")
     return correlations.symbol_correlations(moves, minimum)
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that each topic really carries, and whether its decoder takes them."""
+    from tidemark.operators import drift
+
+    return drift.schema_drift(*[tables.load(spark, folder, f"{n}_messages") for n in ("trade", "news", "macro")])

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+    _parse_datatype_string,
+)
 
 STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 MARK = "_hash_of_text"
@@ -21,11 +33,25 @@ def json_record(text: Column, schema: DataType | str) -> Column:
     others alone. The result has one more field, which belongs to this check.
     """
     wanted = _parse_datatype_string(schema) if isinstance(schema, str) else schema
-    mark = F.xxhash64(text)
     checked = StructType([*wanted.fields, StructField(MARK, LongType())])
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":'), mark.cast("string"), F.lit("}]")), ArrayType(checked), STRICT)
+    return _first_of_two(text, checked, lambda element: element[MARK])
+
+
+def json_members(text: Column) -> Column:
+    """The members of the text parsed as one JSON object, a map of names to VARIANT, or NULL when it is anything else.
+
+    A repeated name appears as often as in the text. The check is that of :func:`json_record`.
+    """
+    return _first_of_two(
+        text, MapType(StringType(), VariantType()), lambda element: F.try_variant_get(element[MARK], "$", "long")
+    )
+
+
+def _first_of_two(text: Column, element: DataType, read_mark: Callable[[Column], Column]) -> Column:
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":'), mark.cast("string"), F.lit("}]")), ArrayType(element), STRICT)
     # Inside the lambda the parsed array is a variable, so the text is parsed once.
-    return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (x[1][MARK] == mark), x[0]))[0]
+    return F.transform(F.array(both), lambda x: F.when((F.size(x) == 2) & (read_mark(x[1]) == mark), x[0]))[0]
 
 
 def sql_json_object(expr: str) -> str:
