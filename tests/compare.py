@@ -17,6 +17,8 @@ TABLES = (
     "macro_responses",
     "series_names",
     "market_windows",
+    "orders",
+    "lineitem",
 )
 
 

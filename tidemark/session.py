@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs rely on; safe to call repeatedly."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A name repeated inside one field's value must not cost the whole record.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
