@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import session, tables
-from tidemark.operators import serving
+from tidemark.operators import newest, serving
 from tidemark.sources import cache, jdbc, lake, render, topics
 from tidemark.sources.schemas import ENRICHED_COLUMNS, WRITTEN_COLUMNS
 
@@ -29,7 +29,7 @@ def lake_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """The newest enriched row of every symbol."""
-    return serving.latest_per_symbol(load_lake(spark, folder))
+    return serving.latest_per_symbol(newest.last_days_of_symbols(load_lake(spark, folder)))
 
 
 def symbol_history(spark: SparkSession, folder: str, symbol: str = "BTCUSDT", n: int = 100) -> DataFrame:
@@ -44,7 +44,7 @@ def lake_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The newest alerts across symbols."""
-    return serving.recent_alerts(load_lake(spark, folder), n)
+    return newest.recent_alerts(load_lake(spark, folder), n)
 
 
 def alert_messages(spark: SparkSession, folder: str, landing_folder: str | None = None) -> DataFrame:
