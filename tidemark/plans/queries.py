@@ -212,3 +212,13 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import drift
 
     return drift.schema_drift(*[tables.load(spark, folder, f"{n}_messages") for n in ("trade", "news", "macro")])
+
+
+def volatility_forecast(spark: SparkSession, folder: str, threshold: float = bar_ops.VOLATILITY_THRESHOLD) -> DataFrame:
+    """Each symbol's volatility for the next minute, forecast from what followed similar minutes before."""
+    from tidemark.operators import forecast
+
+    landed = tables.load(spark, folder, "trade_messages")
+    trades = messages.decode_trade_messages(landed, ("symbol", "price"), keep=("timestamp",))
+    rows = tables.staged(forecast.forecast_rows(forecast.minute_volatility(trades)), "forecast-rows")
+    return forecast.volatility_forecast(rows, threshold)
