@@ -93,7 +93,7 @@ def _accepted(kind, value, fold: bool) -> frozenset[int]:
 
 
 class Automaton:
-    """Finds, for each text, which patterns occur in it.
+    """Finds where matches of the patterns end in texts.
 
     `steps[state * symbols + symbol]` is the next state times `symbols`; `hits`
     has a bit for each pattern that has a match ending in a state. The last
@@ -116,13 +116,18 @@ class Automaton:
         )
         sample = [int(np.argmax(self.symbol == k)) for k in range(len(kinds))]
 
+        # Where each state leads by symbol, moves on nothing included.
+        onward = [
+            [graph.closure({to for accepted, to in moves if byte in accepted}) if moves else frozenset() for byte in sample]
+            for moves in graph.moves
+        ]
         first = graph.closure({root})
         numbers, queue, table = {first: 0}, [first], []
         for states in queue:
-            moves = [m for s in states for m in graph.moves[s]]
             row = []
-            for byte in sample:
-                after = graph.closure({to for accepted, to in moves if byte in accepted}) | first
+            moving = [onward[s] for s in states if graph.moves[s]]
+            for symbol in range(len(sample)):
+                after = first.union(*[to[symbol] for to in moving])
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     queue.append(after)
@@ -135,7 +140,9 @@ class Automaton:
         """Merge states that no further text can tell apart."""
         _, group = np.unique(hits, return_inverse=True)
         while True:
-            _, finer = np.unique(np.column_stack((group, group[table])), axis=0, return_inverse=True)
+            classes: dict[bytes, int] = {}
+            rows = np.column_stack((group, group[table])).astype(np.int32)
+            finer = np.array([classes.setdefault(row.tobytes(), len(classes)) for row in rows])
             if finer.max() == group.max():
                 break
             group = finer
@@ -146,14 +153,16 @@ class Automaton:
         self.hits = hits[member]
         self.start = int(group[0]) * self.symbols
 
-    def find(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text the bits of the patterns that occur in it.
+    def ends(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where matches end, in order, and the bits of the patterns that do.
+
+        Places count the bytes of all texts in a row, with one more between two texts, so
+        neighbouring places always lie in the same text.
 
         The bytes are read once, in lanes that advance together. A lane starts
         as if a text began there; where the lane before it ends in another
         state, its first bytes are read again until both readings agree.
         """
-        count = len(bounds) - 1
         tape = np.insert(self.symbol[data], bounds[1:], self.symbols - 1)
         width = -(-len(tape) // LANES) or 1
         tape = np.concatenate((tape, np.full(width * LANES - len(tape), self.symbols - 1, np.uint8)))
@@ -178,8 +187,6 @@ class Automaton:
             wrong = np.array([lane + 1 for lane in ended if lane + 1 < LANES], dtype=np.int64)
         bits = self.hits[trail // self.symbols]
         at, lane = np.nonzero(bits)
-        place = lane * width + at
-        owner = np.searchsorted(bounds[1:] + np.arange(1, count + 1), place, side="right")
-        found = np.zeros(count, dtype=np.uint32)
-        np.bitwise_or.at(found, owner, bits[at, lane])
-        return found
+        places, found = lane * width + at, bits[at, lane]
+        order = np.argsort(places)
+        return places[order], found[order]

@@ -1,8 +1,10 @@
 """Secret scans: credentials and keys in texts, found by one automaton.
 
-All rules are compiled into a single deterministic automaton that reads each
-byte once and tells which rules match anywhere in a text. Only those texts are
-read again, and only for those rules, to get the exact spans.
+All rules are compiled into a single deterministic automaton that reads each byte
+once and tells where matches end. The spans of assigned secrets, access keys and hex
+keys are put together from those places alone. The other kinds are rare and their
+patterns long, so the automaton only looks for their openings, and the texts that hold
+one are searched again for their spans.
 
 Defined results: a null or empty text has no secrets. Spans are in code points,
 end exclusive. Matches of one kind don't overlap; those of different kinds may.
@@ -33,56 +35,96 @@ PRIVATE_KEY = (
     rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+|[A-Za-z0-9+/=]{{16,}}+)"
     r"""|[\x20\t"'+,;]*(?:\r?\n|(?:\\r)?\\n)[\x20\t"'+>|#*]*[A-Za-z0-9+/=]++(?=[\x20\t"'+,;]*(?:[\r\n\\]|\Z)))*+)"""
 )
-#: Kind, pattern, group that holds the secret itself, and its least length.
-RULES = (
-    ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
-    ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
-    ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("private_key", PRIVATE_KEY, 0, 1),
-    ("hosting", r"gh[oprsu]_[A-Za-z0-9]{36}", 0, 40),
-    ("chat", r"xox[abprs]-[A-Za-z0-9][A-Za-z0-9-]{9,}", 0, 15),
-    ("signed", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 24),
-)
-#: What the automaton looks for, by rule: an opening that every secret of the kind has. Runs are counted
-#: in full where shorter ones are common in clean text, and only begun where the opening is rare.
-PROBES = (
-    r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}""",
-    r"AKIA[A-Z0-9]{12}",
-    r"[0-9a-f]{32}",
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
-    r"gh[oprsu]_[A-Za-z0-9]{4}",
-    r"xox[abprs]-[A-Za-z0-9]",
-    r"eyJ[A-Za-z0-9_-]{4}",
-)
+#: Kinds whose spans come from the automaton, and those that are searched for once it has met an opening.
 BASE_KINDS = ("assign", "access", "hex")
+RARE_KINDS = {
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", PRIVATE_KEY),
+    "hosting": (r"gh[oprsu]_[A-Za-z0-9]{4}", r"gh[oprsu]_[A-Za-z0-9]{36}"),
+    "chat": (r"xox[abprs]-[A-Za-z0-9]", r"xox[abprs]-[A-Za-z0-9][A-Za-z0-9-]{9,}"),
+    "signed": (r"eyJ[A-Za-z0-9_-]{4}", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+}
+KINDS = (*BASE_KINDS, *RARE_KINDS)
+#: Names that a secret is assigned to, by length, and what stands between name and secret.
+NAMES = {5: "token", 6: "passwd|secret|apikey", 7: "api_key", 8: "password"}
+ASSIGNED = rf"""(?ai:{"|".join(NAMES.values())})["']?\x20*[:=]\x20*["']?"""
+LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
+#: What the automaton looks for. A run of places where `value`, `access` or `hex` ends is one secret.
+PROBES = {
+    **{f"name_{size}": f"(?ai:{names})" for size, names in NAMES.items()},
+    "assigned": ASSIGNED,
+    "value": ASSIGNED + "[A-Za-z0-9+/_.=-]+",
+    "access": rf"AKIA[A-Z0-9]{{{LEAST_ACCESS - 4},}}",
+    "hex": rf"[0-9a-f]{{{LEAST_HEX},}}",
+    **{kind: opening for kind, (opening, _) in RARE_KINDS.items()},
+}
 
 
 @lru_cache(maxsize=1)
 def _automaton() -> Automaton:
-    return Automaton(PROBES)
+    return Automaton(list(PROBES.values()))
 
 
 @lru_cache(maxsize=1)
-def _patterns() -> list[re.Pattern]:
-    return [re.compile(pattern) for _, pattern, _, _ in RULES]
-
-
-def spans(text: str, bits: int) -> list[tuple[int, int, int, int, int]]:
-    """Start, rule number, end, and span of the secret itself, for the rules whose bits are set."""
-    found = []
-    for k, (_, _, group, least) in enumerate(RULES):
-        if bits >> k & 1:
-            for m in _patterns()[k].finditer(text):
-                if m.end(group) - m.start(group) >= least:
-                    found.append((m.start(), k, m.end(), m.start(group), m.end(group)))
-    return sorted(found)
-
-
-def found_in(texts: pa.Array, automaton: Automaton) -> Iterator[list[tuple[int, int, int, int, int]]]:
-    """The spans of each text in turn."""
-    bits = automaton.find(*words.text_bytes(texts))
-    for i, own in enumerate(bits.tolist()):
-        yield spans(texts[i].as_py(), own) if own else []
+def _patterns() -> dict[str, re.Pattern]:
+    return {kind: re.compile(pattern) for kind, (_, pattern) in RARE_KINDS.items()}
+
+
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring places."""
+    breaks = np.flatnonzero(np.diff(places) > 1)
+    return places[np.concatenate(([0], breaks + 1))[: len(places)]], places[np.concatenate((breaks, [len(places) - 1]))[: len(places)]]
+
+
+def _assigned(ends: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int]]:
+    """Start and end of each assignment, and where its secret starts.
+
+    Assignments are taken from the left and don't overlap; one whose value is too short still takes up its place.
+    """
+    first, last = _runs(ends["value"])
+    starts = ends["assigned"] + 1
+    starts = starts[np.isin(starts, ends["value"])]
+    names = np.concatenate([ends[f"name_{size}"] for size in NAMES])
+    begins = np.concatenate([ends[f"name_{size}"] - size + 1 for size in NAMES])
+    order = np.argsort(names)
+    # No name lies between the one that a secret is assigned to and the secret.
+    begins = begins[order][np.searchsorted(names[order], starts) - 1]
+    stops = last[np.searchsorted(first, starts, side="right") - 1] + 1
+    done = 0
+    for begin, start, stop in zip(begins.tolist(), starts.tolist(), stops.tolist()):
+        if begin >= done:
+            done = stop
+            if stop - start >= LEAST_ASSIGNED:
+                yield begin, stop, start
+
+
+def found_in(texts: pa.Array, automaton: Automaton) -> dict[int, list[tuple[int, int, int, int, int]]]:
+    """By text: start, number of the kind, end, and span of the secret itself, for all texts that hold any."""
+    data, bounds = words.text_bytes(texts)
+    places, bits = automaton.ends(data, bounds)
+    ends = {name: places[bits >> k & 1 == 1] for k, name in enumerate(PROBES)}
+    spans = []
+    if len(ends["value"]):
+        spans += [(begin, 0, stop, start, stop) for begin, stop, start in _assigned(ends)]
+    for kind, least in ((1, LEAST_ACCESS), (2, LEAST_HEX)):
+        first, last = _runs(ends[BASE_KINDS[kind]])
+        spans += [(a, kind, b, a, b) for a, b in zip((first - least + 1).tolist(), (last + 1).tolist())]
+
+    # From places to code points of each text.
+    text_starts = bounds[:-1] + np.arange(len(bounds) - 1)
+    found: dict[int, list] = {}
+    if spans:
+        table = np.array(spans)
+        owner = np.searchsorted(text_starts, table[:, 0], side="right") - 1
+        inner = np.flatnonzero(data & 0xC0 == 0x80)
+        at = table[:, [0, 2, 3, 4]] - owner[:, None]
+        at -= np.searchsorted(inner, at) + (bounds[owner] - np.searchsorted(inner, bounds[owner]))[:, None]
+        for i, kind, (start, end, a, b) in zip(owner.tolist(), table[:, 1].tolist(), at.tolist()):
+            found.setdefault(i, []).append((start, kind, end, a, b))
+    for kind, pattern in _patterns().items():
+        for i in np.unique(np.searchsorted(text_starts, ends[kind], side="right") - 1).tolist():
+            for m in pattern.finditer(texts[i].as_py()):
+                found.setdefault(i, []).append((m.start(), KINDS.index(kind), m.end(), m.start(), m.end()))
+    return {i: sorted(own) for i, own in found.items()}
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,10 +136,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in words.slices(batch, "text"):
-                rows = [
-                    [(RULES[k][0], start, end, a, b) for start, k, end, a, b in own]
-                    for own in found_in(piece.column(1), machine)
-                ]
+                found = found_in(piece.column(1), machine)
+                rows = [[(KINDS[k], start, end, a, b) for start, k, end, a, b in found.get(i, ())] for i in range(piece.num_rows)]
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(rows, pa.list_(item))], names=["key", "found"])
 
     kind = source.schema["key"].dataType.simpleString()
@@ -114,14 +154,11 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             for piece in words.slices(batch, text):
                 column = piece.column(at)
-                changed = {}
-                for i, own in enumerate(found_in(column, machine)):
-                    if own:
-                        changed[i] = _without(column[i].as_py(), own)
-                if changed:
+                found = found_in(column, machine)
+                if found:
                     values = column.to_pylist()
-                    for i, value in changed.items():
-                        values[i] = value
+                    for i, own in found.items():
+                        values[i] = _without(values[i], own)
                     piece = piece.set_column(at, piece.schema.field(at), pa.array(values, column.type))
                 yield piece
 
@@ -132,7 +169,7 @@ def _without(text: str, found: list[tuple[int, int, int, int, int]]) -> str:
     out, done = [], 0
     for _, k, _, start, end in sorted(found, key=lambda x: (x[3], -x[4])):
         if start >= done:
-            out += [text[done:start], f"[{RULES[k][0]} removed]"]
+            out += [text[done:start], f"[{KINDS[k]} removed]"]
         done = max(done, end)
     return "".join(out) + text[done:]
 
