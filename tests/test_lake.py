@@ -236,3 +236,25 @@ def test_replaced_minutes(spark, tmp_path):
     assert held(path) == sorted([*after, ("A", 2, 5.0)])
     lake.compact_lake(spark, path, str(tmp_path / "compacted"))
     assert held(str(tmp_path / "compacted")) == sorted([*after, ("A", 2, 5.0)])
+
+
+def test_files_follow_symbols_and_not_batches(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.schemas import WRITTEN_SCHEMA
+
+    minutes = [_minute(symbol, batch, batch, 1.0) for symbol in ("A", None) for batch in range(40)]
+    rows = spark.createDataFrame([tuple(m[c] for c in WRITTEN_SCHEMA.fieldNames()) for m in minutes], WRITTEN_SCHEMA)
+    path = str(tmp_path / "lake")
+
+    def held():
+        return {r.symbol: (r.n_rows, r.n_files) for r in lake.symbol_files(spark, path).collect()}
+
+    lake.write_lake(rows, path)
+    assert held() == {"A": (40, 1), None: (40, 1)}
+    # A batch appended again replaces its rows among those that share their file.
+    later = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    lake.write_lake(rows.where("batch_id = 7").withColumn("window_start", later), path)
+    assert held() == {"A": (40, 2), None: (40, 2)}
+    lake.replace_minutes(rows.drop("batch_id", "processed_at"), path)
+    assert held() == {"A": (41, 2), None: (41, 2)}

@@ -1,15 +1,14 @@
 """The enriched Parquet lake.
 
-Rows are written partitioned by symbol and then batch_id, with dynamic
-partition overwrite: a batch writes only its own (symbol, batch_id) folders,
-so replaying a batch id replaces that batch's files instead of adding a
-second copy, and other batches are untouched. Readers filter on symbol and
-Spark prunes the lake to that symbol's folders.
+Every append lies in a numbered folder of its own, partitioned by symbol, and
+becomes visible in one step. Its files hold any number of batches, so their number
+follows the symbols and not the batches. A batch id that is appended again replaces
+the rows that the lake has for the same symbol and batch: readers keep those of the
+newest append. Readers filter on symbol and Spark prunes the lake to that symbol's
+folders.
 
-Micro-batches leave one small file per symbol and batch. :func:`compact_lake`
-copies a lake into a new folder whose files hold many batches of a symbol. New
-batches are appended there as before. A batch appended again hides its compacted
-rows, so it still replaces them.
+A micro-batch leaves a small file for each of its symbols. :func:`compact_lake` copies
+a lake into a new folder with fewer files. New batches are appended there as before.
 
 :func:`replace_minutes` puts recomputed rows in place of what the lake holds for
 the same symbols and minutes. It only adds files: the recomputed rows are a batch
@@ -21,21 +20,17 @@ a reader can miss, and can be run again. Compaction leaves the replaced rows beh
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import path_exists
+from tidemark import session
 from tidemark.sources.render import stamp_batch
 from tidemark.sources.schemas import WRITTEN_COLUMNS, WRITTEN_SCHEMA
 
-LAKE_PARTITIONS = ("symbol", "batch_id")
-
-# Compacted files lie in this folder of the lake, which scans of the lake folder skip.
-COMPACTED = "_compacted"
-
 # One row for each batch of recomputed minutes. Their ids start far above those of
-# micro-batches, so a stream that goes on never writes to the folders of such a batch.
+# micro-batches, so a stream that goes on never repeats the id of such a batch.
 REPLACEMENTS = "_replacements"
 FIRST_REPLACEMENT = 1 << 40
 
@@ -58,45 +53,52 @@ def _restored(rows: DataFrame) -> DataFrame:
 def write_lake(rows: DataFrame, path: str) -> None:
     """Append stamped rows; a batch id already present is replaced, not duplicated.
 
-    Rows are clustered by (symbol, batch_id) first, so each lake folder gets
-    one file per write rather than one per input task, and the folders are
-    written in parallel. Enriched rows are one per symbol and minute, so a
-    task writes at most a month's minutes of one symbol, however long the
-    batch. (Adaptive rebalancing would merge a small micro-batch into one task
-    writing every folder in turn.)
+    A symbol gets one file for each month of its minutes, however many batches they
+    come from, so a task writes at most a month's minutes of one symbol to a file.
     """
-    (
-        rows.select(*WRITTEN_COLUMNS)
-        .withColumn("symbol", folder_symbol(F.col("symbol")))
-        .repartition(*LAKE_PARTITIONS, F.trunc("window_start", "month"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LAKE_PARTITIONS)
-        .parquet(path)
-    )
+    stored = rows.select(*WRITTEN_COLUMNS).withColumn("symbol", folder_symbol(F.col("symbol")))
+    # Compacted rows have number 0.
+    number = session.next_number(rows.sparkSession, path) + 1
+    _append(stored, path, number, "symbol", F.trunc("window_start", "month"))
 
 
-def _stored(spark: SparkSession, path: str, symbol: F.Column | None = None) -> DataFrame:
-    """Rows as they are stored, with the file of each; ``symbol`` picks one symbol's folders."""
+def _append(stored: DataFrame, path: str, number: int, *dealt_by: str | F.Column) -> None:
+    """Write rows as one append, which readers see once it is complete.
+
+    The number of tasks is given: adaptive execution would merge small ones into one
+    that writes the files of all symbols in turn.
+    """
+    spark, folder = stored.sparkSession, path.rstrip("/")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = f"{folder}/_staged-{number}-{uuid.uuid4().hex[:12]}"
+    dealt = stored.repartition(tasks, *dealt_by).sortWithinPartitions("symbol", "window_start").select(*WRITTEN_COLUMNS)
+    dealt.write.partitionBy("symbol").parquet(staged)
+    session.rename(spark, staged, f"{folder}/append={number}")
 
-    def scan(folder: str) -> DataFrame:
-        rows = spark.read.schema(WRITTEN_SCHEMA).parquet(folder)
-        rows = rows.select(*WRITTEN_COLUMNS, F.col("_metadata.file_path").alias("file"))
-        return rows if symbol is None else rows.where(F.col("symbol") == symbol)
 
-    rows = scan(path)
-    compacted = f"{path.rstrip('/')}/{COMPACTED}"
-    if path_exists(spark, compacted):
-        again = rows.select(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch")).distinct()
+def _scan(spark: SparkSession, path: str, symbol: F.Column | None = None) -> DataFrame:
+    """All rows ever appended, with the file and the append of each; ``symbol`` picks one symbol's folders."""
+    rows = spark.read.schema(f"{WRITTEN_SCHEMA.toDDL()}, append long").parquet(path)
+    rows = rows.select(*WRITTEN_COLUMNS, "append", F.col("_metadata.file_path").alias("file"))
+    return rows if symbol is None else rows.where(F.col("symbol") == symbol)
+
+
+def _stored(spark: SparkSession, path: str, symbol: F.Column | None = None) -> DataFrame:
+    """The rows that count, as they are stored."""
+    rows = _scan(spark, path, symbol)
+    batches = rows.groupBy(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch"))
+    again = batches.agg(F.min("append").alias("first"), F.max("append").alias("last")).where("first < last")
+    # Few lakes hold a batch twice; the others are read without a join.
+    if not again.isEmpty():
         same = F.col("symbol").eqNullSafe(F.col("new_symbol")) & F.col("batch_id").eqNullSafe(F.col("new_batch"))
-        rows = scan(compacted).join(again, same, "left_anti").unionByName(rows)
+        rows = rows.join(again, same & (F.col("append") < F.col("last")), "left_anti")
     return _without_replaced(rows, path)
 
 
 def _without_replaced(rows: DataFrame, path: str) -> DataFrame:
     """The rows but for those whose minute was recomputed by a later batch."""
     noted = f"{path.rstrip('/')}/{REPLACEMENTS}"
-    if not path_exists(rows.sparkSession, noted):
+    if not session.path_exists(rows.sparkSession, noted):
         return rows
     batches = [r["batch_id"] for r in rows.sparkSession.read.schema("batch_id long").parquet(noted).collect()]
     newest = rows.where(F.col("batch_id").isin(batches)).groupBy(
@@ -114,7 +116,7 @@ def replace_minutes(rows: DataFrame, path: str, processed_at: dt.datetime | None
     Returns the new batch id, which is greater than any in the lake.
     """
     spark = rows.sparkSession
-    last = read_lake(spark, path).agg(F.max("batch_id")).first()[0] or 0
+    last = _scan(spark, path).agg(F.max("batch_id")).first()[0] or 0
     batch_id = max(last + 1, FIRST_REPLACEMENT)
     write_lake(stamp_batch(rows, batch_id, processed_at), path)
     note = spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
@@ -134,9 +136,11 @@ def read_symbol(spark: SparkSession, path: str, symbol: str) -> DataFrame:
 
 def symbol_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows and files of each symbol, named as in its folder."""
-    return _stored(spark, path).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file").alias("n_files")
-    )
+    return _sizes(_stored(spark, path))
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file").alias("n_files"))
 
 
 def compact_lake(spark: SparkSession, path: str, target: str, rows_per_file: int = 2_000_000) -> None:
@@ -147,17 +151,11 @@ def compact_lake(spark: SparkSession, path: str, target: str, rows_per_file: int
     several tasks. The old lake is only read: an interrupted run loses nothing,
     and readers change to ``target`` once it is complete.
     """
+    if session.path_exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
     wanted = F.greatest(F.lit(1), F.least(F.col("n_files"), F.floor(F.col("n_rows") / rows_per_file)))
-    sizes = symbol_files(spark, path).select(F.col("symbol").alias("sized"), wanted.alias("parts"))
+    rows = _stored(spark, path)
+    sizes = _sizes(rows).select(F.col("symbol").alias("sized"), wanted.alias("parts"))
     day = F.xxhash64(F.to_date("window_start"))
-    (
-        _stored(spark, path)
-        .join(sizes, F.col("symbol").eqNullSafe(F.col("sized")))
-        .withColumn("part", F.pmod(day, F.col("parts")))
-        .repartition("symbol", "part")
-        .sortWithinPartitions("symbol", "window_start")
-        .select(*WRITTEN_COLUMNS)
-        .write.mode("errorifexists")
-        .partitionBy("symbol")
-        .parquet(f"{target.rstrip('/')}/{COMPACTED}")
-    )
+    dealt = rows.join(sizes, F.col("symbol").eqNullSafe(F.col("sized"))).withColumn("part", F.pmod(day, F.col("parts")))
+    _append(dealt, target, 0, "symbol", "part")
