@@ -186,6 +186,8 @@ def test_lake_compaction(spark, folder, tmp_path):
         for name in ("appended", "compacted")
     ]
     assert set(before) == set(after) and max(before.values()) > 1
+    # Four appends over two months leave no more than that, whatever the number of batches.
+    assert max(before.values()) <= 8
     assert all(after[s] == 1 for s in before)
     # Appending batches that the compacted lake holds replaces them, and a second compaction changes no row.
     rows = lake_queries.load_lake(spark, folder)
