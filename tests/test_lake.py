@@ -123,6 +123,8 @@ def test_lake_roundtrip(spark, folder, tmp_path):
     path = str(tmp_path / "lake")
     df = lake_queries.lake_roundtrip(spark, folder, lake_path=path)
     assert_same(df, folder, LAKE_SQL)
+    # Two appends over two months.
+    assert max(r.n_files for r in lake.symbol_files(spark, path).collect()) <= 4
     # Re-appending batches already present replaces them.
     lake.write_lake(lake_queries.load_lake(spark, folder), path)
     assert lake.read_lake(spark, path).count() == duckdb_frame(folder, "SELECT count(*) n FROM market_windows")["n"][0]
