@@ -262,6 +262,12 @@ def test_slices_follow_the_number_of_messages(spark, small, monkeypatch):
     assert replay.slices_of([table]).count >= 8
 
 
+def test_slices_are_worth_their_micro_batches(spark):
+    """A few million messages need no more micro-batches than a few thousand."""
+    table = spark.range(7_000_000).select(F.timestamp_millis(F.col("id") * 20).alias("timestamp"))
+    assert replay.slices_of([table]).count == replay.LEAST_SLICES
+
+
 def test_slices_are_consecutive_and_about_equal(spark):
     """Quiet hours, a burst, one message alone, and messages without a time."""
     seconds = [*range(0, 86_400, 60), *[40_000 + i / 100 for i in range(3000)], 900_000]
