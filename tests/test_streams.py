@@ -262,6 +262,20 @@ def test_slices_follow_the_number_of_messages(spark, small, monkeypatch):
     assert replay.slices_of([table]).count >= 8
 
 
+def test_state_has_no_more_partitions_than_pay_off(spark):
+    key = "spark.sql.shuffle.partitions"
+    used = streams._sized_state(lambda spark, folder: int(spark.conf.get(key)))
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "600")
+        assert used(spark, "") == max(16, spark.sparkContext.defaultParallelism)
+        assert used(spark, "", state_partitions=40) == 40
+        spark.conf.set(key, "3")
+        assert used(spark, "") == 3
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_slices_are_worth_their_micro_batches(spark):
     """A few million messages need no more micro-batches than a few thousand."""
     table = spark.range(7_000_000).select(F.timestamp_millis(F.col("id") * 20).alias("timestamp"))
