@@ -37,6 +37,16 @@ def test_trade_bars_decode_once_and_hash_aggregate(spark, folder):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_event_time_is_read_once(spark, folder):
+    from tidemark.sources import messages
+
+    trades = messages.decode_trade_messages(spark.read.parquet(f"{folder}/trade_messages.parquet"), ("symbol",))
+    late = trades.where(F.col("event_ts") < F.col("timestamp"))
+    windows = trades.where(F.col("event_ts").isNotNull()).groupBy(F.window("event_ts", "1 minute")).count()
+    for df in (late, windows):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
+
+
 def test_joins_preserve_bars_and_match_range_join(spark, folder):
     bars = queries.trade_bars(spark, folder)
     windows = queries.news_windows(spark, folder)

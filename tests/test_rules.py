@@ -177,6 +177,13 @@ def test_iso_text_forms(spark):
     assert [r[0] for r in parsed.select(iso_instant(F.col("s"))).collect()] == [dt.datetime(2031, 3, 4, 0, 0, 1), None, None]
 
 
+def test_iso_fractions_are_cut_to_microseconds(spark):
+    texts = [f"2031-03-04T00:00:01.{'123456789'[:n]}{zone}" for n in range(1, 10) for zone in ("Z", "+00:00", "-00:00")]
+    parsed = spark.createDataFrame([(t,) for t in texts], "s string").select(iso_instant(F.col("s"))).collect()
+    micros = [int("123456789"[: min(n, 6)].ljust(6, "0")) for n in range(1, 10) for _ in range(3)]
+    assert [r[0] for r in parsed] == [dt.datetime(2031, 3, 4, 0, 0, 1, m) for m in micros]
+
+
 def test_plain_decimal_text(spark):
     df = spark.createDataFrame([(4.33,), (159321.0,), (25000000.0,), (0.0001,), (-1.5e8,)], "v double")
     assert [r[0] for r in df.select(plain_decimal_text(F.col("v"))).collect()] == [
