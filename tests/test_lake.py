@@ -262,3 +262,21 @@ def test_files_follow_symbols_and_not_batches(spark, tmp_path):
     assert held() == {"A": (40, 2), None: (40, 2)}
     lake.replace_minutes(rows.drop("batch_id", "processed_at"), path)
     assert held() == {"A": (41, 2), None: (41, 2)}
+
+
+def test_a_single_append_is_opened_without_a_pass_over_its_rows(spark, data_root, tmp_path):
+    rows = lake_queries.load_lake(spark, f"{data_root}/sf0.001").where("symbol = 'BTCUSDT'")
+    path = str(tmp_path / "lake")
+
+    def jobs_to_open(group):
+        spark.sparkContext.setJobGroup(group, "")
+        lake.read_lake(spark, path)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    lake.write_lake(rows, path)
+    assert jobs_to_open("one append") == 0
+    # A second append may hold batches of the first.
+    lake.write_lake(rows, path)
+    assert jobs_to_open("two appends") > 0
+    assert lake.read_lake(spark, path).count() == rows.count() > 0
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -66,10 +66,11 @@ def _append(stored: DataFrame, path: str, number: int, *dealt_by: str | F.Column
     """Write rows as one append, which readers see once it is complete.
 
     The number of tasks is given: adaptive execution would merge small ones into one
-    that writes the files of all symbols in turn.
+    that writes the files of all symbols in turn. More than a few for each task slot
+    would only add their own cost, because files are few.
     """
     spark, folder = stored.sparkSession, path.rstrip("/")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     staged = f"{folder}/_staged-{number}-{uuid.uuid4().hex[:12]}"
     dealt = stored.repartition(tasks, *dealt_by).sortWithinPartitions("symbol", "window_start").select(*WRITTEN_COLUMNS)
     dealt.write.partitionBy("symbol").parquet(staged)
@@ -86,6 +87,9 @@ def _scan(spark: SparkSession, path: str, symbol: F.Column | None = None) -> Dat
 def _stored(spark: SparkSession, path: str, symbol: F.Column | None = None) -> DataFrame:
     """The rows that count, as they are stored."""
     rows = _scan(spark, path, symbol)
+    # A batch comes once in each append, so a single one needs no look at its rows.
+    if session.count_paths(spark, f"{path.rstrip('/')}/append=*") < 2:
+        return _without_replaced(rows, path)
     batches = rows.groupBy(F.col("symbol").alias("new_symbol"), F.col("batch_id").alias("new_batch"))
     again = batches.agg(F.min("append").alias("first"), F.max("append").alias("last")).where("first < last")
     # Few lakes hold a batch twice; the others are read without a join.
