@@ -264,6 +264,15 @@ def test_files_follow_symbols_and_not_batches(spark, tmp_path):
     assert held() == {"A": (41, 2), None: (41, 2)}
 
 
+def test_an_append_leaves_one_file_for_the_months_of_a_year(spark, tmp_path):
+    from tidemark.sources.schemas import WRITTEN_SCHEMA
+
+    minutes = [{**_minute("A", month, 1, 1.0), "window_start": dt.datetime(2031, month, 1, tzinfo=dt.timezone.utc)} for month in range(1, 13)]
+    rows = spark.createDataFrame([tuple(m[c] for c in WRITTEN_SCHEMA.fieldNames()) for m in minutes], WRITTEN_SCHEMA)
+    lake.write_lake(rows, str(tmp_path / "lake"))
+    assert [(r.n_rows, r.n_files) for r in lake.symbol_files(spark, str(tmp_path / "lake")).collect()] == [(12, 1)]
+
+
 def test_a_single_append_is_opened_without_a_pass_over_its_rows(spark, data_root, tmp_path):
     rows = lake_queries.load_lake(spark, f"{data_root}/sf0.001").where("symbol = 'BTCUSDT'")
     path = str(tmp_path / "lake")

@@ -53,13 +53,14 @@ def _restored(rows: DataFrame) -> DataFrame:
 def write_lake(rows: DataFrame, path: str) -> None:
     """Append stamped rows; a batch id already present is replaced, not duplicated.
 
-    A symbol gets one file for each month of its minutes, however many batches they
-    come from, so a task writes at most a month's minutes of one symbol to a file.
+    A symbol gets one file for each year of its minutes, however many batches they
+    come from: half a million rows at most, where each minute comes once. Making a file
+    costs more than writing thousands of rows to it.
     """
     stored = rows.select(*WRITTEN_COLUMNS).withColumn("symbol", folder_symbol(F.col("symbol")))
     # Compacted rows have number 0.
     number = session.next_number(rows.sparkSession, path) + 1
-    _append(stored, path, number, "symbol", F.trunc("window_start", "month"))
+    _append(stored, path, number, "symbol", F.trunc("window_start", "year"))
 
 
 def _append(stored: DataFrame, path: str, number: int, *dealt_by: str | F.Column) -> None:
