@@ -8,14 +8,15 @@ import math
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark import session
+from tidemark import session, tables
 from tidemark.operators import bars as bar_ops
 from tidemark.plans import queries, streams
-from tidemark.sources import cache, jdbc, lake
-from tidemark.streaming import fanout, replay
+from tidemark.sources import cache, jdbc, lake, messages
+from tidemark.streaming import fanout, jobs, replay
 
 SLICES = 4
 
@@ -294,3 +295,29 @@ def test_slices_are_consecutive_and_about_equal(spark):
         assert numbers == sorted(numbers) and set(numbers) == set(range(slices.count)) and slices.count <= wanted
         assert {r["n"] for r in found if not r["timestamp"]} == {slices.count - 1}
     assert replay.slices_of([table.limit(0)]).count == 1
+
+
+def test_heartbeats_move_the_news_watermark_and_hold_no_windows(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    silent = {"news_messages": tables.load(spark, folder, "news_messages").limit(0)}
+    rep = streams.TopicReplay(spark, folder, ["trade_messages", "news_messages"], str(tmp_path), 2, silent)
+    windows = jobs.news_kept_moving(rep.stream("news_messages"), rep.stream("trade_messages"), "30 minutes")
+    q = windows.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint")).start()
+    try:
+        rep.run([q])
+        progress = q.recentProgress
+    finally:
+        q.stop()
+    last = progress[-1].eventTime["watermark"]
+    newest = messages.decode_trade_messages(rep.tables["trade_messages"], ()).agg(F.max("event_ts") - F.expr("INTERVAL 30 minutes")).first()[0]
+    assert last[:19] == newest.strftime("%Y-%m-%dT%H:%M:%S")
+    assert max(op.numRowsTotal for p in progress for op in p.stateOperators) == 0
+
+
+def test_a_slice_lands_in_parts_that_tasks_can_share(spark, tmp_path):
+    text = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(f" {i}")), 256) for i in range(4)])
+    table = spark.range(0, 100_000, 1, 1).select(text.cast("binary").alias("value"), F.timestamp_seconds("id").alias("timestamp"))
+    replay.stage(table, replay.slices_of([table], 1), str(tmp_path / "staged"))
+    files = [pq.ParquetFile(f) for f in (tmp_path / "staged").rglob("*.parquet")]
+    assert len(files) == 1 and files[0].metadata.num_row_groups >= 3
+    assert files[0].metadata.num_rows == 100_000
